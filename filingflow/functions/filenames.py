@@ -89,7 +89,7 @@ def utc_timestamp(text: Column) -> Column:
 
 def emir_envelope_reporting_date(esma_date_str: Column, modified_at: Column) -> Column:
     """Envelope reporting date: '20' + the file-name date when valid, else the UTC modification date."""
-    named = F.try_to_date(F.concat(F.lit("20"), esma_date_str), F.lit("yyyy-MM-dd"))
+    named = F.try_to_date(F.concat(F.lit("20"), esma_date_str), "yyyy-MM-dd")
     return F.coalesce(named, utc_date(modified_at))
 
 
