@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..layouts import Layout, layout_for
 from ..sources.envelope import parse_envelope
 from ..sources.rows import parse_rows
+from ..session import cut_lineage
 from ..sources.tables import landing_listing, regime_settings, row_table, spread
 from . import bronze
 
@@ -55,7 +56,7 @@ def layout(regime: str) -> Layout:
 def parsed_rows(spark: SparkSession, source_dir: str, regime: str, validate: bool = False) -> DataFrame:
     """Every row of a regime with its typed payload and verdicts (see ``parse_rows``)."""
     rows = spread(row_table(spark, source_dir, regime))
-    return parse_rows(spark, rows, "xml", layout(regime), validate=validate)
+    return cut_lineage(parse_rows(spark, rows, "xml", layout(regime), validate=validate))
 
 
 def raw(spark: SparkSession, source_dir: str, regime: str, validate: bool | None = None) -> DataFrame:
@@ -63,7 +64,9 @@ def raw(spark: SparkSession, source_dir: str, regime: str, validate: bool | None
     if validate is None:
         validate = settings_for(spark, source_dir, regime).enable_xsd_validation
     rows = spread(row_table(spark, source_dir, regime))
-    return bronze.raw_rows(spark, rows, landing_listing(spark, source_dir), layout(regime), validate=validate)
+    return cut_lineage(
+        bronze.raw_rows(spark, rows, landing_listing(spark, source_dir), layout(regime), validate=validate)
+    )
 
 
 def headers(spark: SparkSession, source_dir: str, regime: str) -> DataFrame:

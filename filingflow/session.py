@@ -19,16 +19,21 @@ MAX_BROADCAST_ROWS = 2_000_000
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Every executor can read it, so generated artefacts and streaming progress
-    live there.  When the session names none (a local session), a fresh local
-    folder is created and registered for this session only.
+    Every executor can read it, so generated artefacts, checkpointed
+    intermediate results and streaming progress live there.  Only a local
+    session (``local[...]`` master) without the setting gets a fresh local
+    folder; on a cluster the setting is required, because a machine-local
+    folder is not visible to the other executors.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
+    if configured and not current:
+        spark.sparkContext.setCheckpointDir(configured)
+        current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     with _LOCK:
         current = spark.sparkContext.getCheckpointDir()
         if not current:
@@ -38,6 +43,19 @@ def shared_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and continue from the saved result.
+
+    Used right after the XML parse: later filters and projections then read the
+    parsed rows instead of re-running the parser, which the optimizer would
+    otherwise repeat for every filter it pushes below the parse.  The result is
+    a reliable checkpoint in the shared folder, so a lost executor does not
+    force a re-parse.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def stage_text(spark: SparkSession, name: str, text: str) -> str:
     """Write ``text`` once under the shared folder and return the file's path.
 
