@@ -30,3 +30,12 @@ LAYOUTS = {EMIR.regime: EMIR, MIFIR.regime: MIFIR}
 def layout_for(regime: str) -> Layout | None:
     """The layout registered for ``regime``, or None for a regime known by settings only."""
     return LAYOUTS.get(regime.upper())
+
+
+def generic_layout(regime: str, row_tag: str) -> Layout:
+    """Layout of a regime configured by settings alone.
+
+    Rows are only checked for being well-formed and keep no typed payload; the
+    envelope is not typed.  Such a regime gets bronze tables but no silver ones.
+    """
+    return Layout(regime.upper(), row_tag, StructType([]), StructType([]))

@@ -50,13 +50,16 @@ def raw_rows(
     text_col: str = "xml",
 ) -> DataFrame:
     """The raw table for one regime: every row with payload, corrupt text and lineage."""
-    parsed = parse_rows(spark, rows, text_col, layout, validate=validate)
+    parsed = parse_rows(spark, rows, text_col, layout, validate=validate and bool(layout.row.fields))
     with_lineage = add_lineage(parsed, listing)
+    # A regime without a row layout keeps no payload column (an empty struct
+    # cannot be stored).
+    payload = ["row"] if layout.row.fields else []
     return with_lineage.select(
         "file_path",
         "file_name",
         "row_no",
-        "row",
+        *payload,
         F.when(F.col("corrupt"), F.col(text_col)).alias("corrupted_record"),
         F.lit(None).cast("string").alias("rescued_data"),
         "parse_failed",
@@ -105,12 +108,15 @@ def file_headers(listing: DataFrame, layout: Layout, filename_regex: bool = True
     files = listing.dropDuplicates(["file_path"])
     name = file_name_of(F.col("file_path"))
     batch = batch_filename_fields(name, filename_regex)
+    envelope = (
+        [parse_envelope(F.col("header_xml"), layout.envelope).alias("hdr_pyld_metadata")] if layout.envelope.fields else []
+    )
     return files.select(
         "file_path",
         name.alias("file_name"),
         F.col("modified_at").alias("_file_modification_time"),
         F.current_timestamp().alias("_ingested_at"),
-        parse_envelope(F.col("header_xml"), layout.envelope).alias("hdr_pyld_metadata"),
+        *envelope,
         batch["batch_index"].alias("FileBatchIndex"),
         batch["batch_size"].alias("FileBatchSize"),
         batch["file_version"].alias("FileVersion"),

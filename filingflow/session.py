@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import threading
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +45,35 @@ def shared_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by the executors' Python workers.
+
+    Python UDFs refer to the package's functions by module, so the workers must
+    be able to import it.  The package is zipped once per application and added
+    with ``addPyFile``, which copies it to every executor, including executors
+    that join later.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    with _LOCK:
+        if key in _SHIPPED:
+            return
+        package = os.path.dirname(os.path.abspath(__file__))
+        base = os.path.dirname(package)
+        archive = os.path.join(tempfile.mkdtemp(prefix="filingflow-lib-"), "filingflow.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _, files in os.walk(package):
+                for name in files:
+                    if name.endswith(".py"):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, base))
+        sc.addPyFile(archive)
+        _SHIPPED.add(key)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and continue from the saved result.
 

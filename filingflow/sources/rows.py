@@ -57,6 +57,9 @@ def typed_parse(text: Column, layout: StructType) -> tuple[Column, Column]:
     schema = StructType(list(layout.fields) + [StructField(CORRUPT, StringType(), True)])
     parsed = F.from_xml(strip_namespaces(text), schema, _options())
     failed = text.isNull() | parsed.isNull() | parsed[CORRUPT].isNotNull()
+    if not layout.fields:
+        # Nothing to type: the parse only checks that the text is well-formed.
+        return F.lit(None).cast("string"), failed
     payload = F.when(~failed, parsed.dropFields(CORRUPT))
     return payload, failed
 
