@@ -175,6 +175,28 @@ def array_first_and_count(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB, tables as views) stating what batch_filename_fields returns.
+BATCH_FILENAME_FIELDS_SQL = r"""
+WITH f AS (SELECT DISTINCT file_path, file_name FROM landing_files WHERE regime = 'EMIR'),
+m AS (
+  SELECT file_path, file_name,
+         (SELECT enable_filename_regex FROM regime_settings WHERE regime = 'EMIR') AS enabled,
+         NULLIF(regexp_extract(file_name, '\d{6}-\d', 0), '') AS b,
+         NULLIF(regexp_extract(file_name, '-(\d{6})_', 1), '') AS d
+  FROM f)
+SELECT file_path, file_name,
+       CASE WHEN enabled THEN substr(b, 1, 3) END AS batch_index,
+       CASE WHEN enabled THEN substr(b, 4, 3) END AS batch_size,
+       CASE WHEN enabled THEN substr(b, 8, 1) END AS file_version,
+       CASE WHEN enabled AND d IS NOT NULL THEN substr(d, 1, 2) || '-' || substr(d, 3, 2) || '-' || substr(d, 5, 2) END
+         AS esma_date_str,
+       CASE WHEN enabled THEN TRY_CAST(substr(b, 1, 3) AS INTEGER) END AS batch_index_int,
+       CASE WHEN enabled THEN TRY_CAST(substr(b, 4, 3) AS INTEGER) END AS batch_size_int,
+       CASE WHEN enabled THEN TRY_CAST(substr(b, 8, 1) AS INTEGER) END AS file_version_int
+FROM m
+"""
+
+
 def batch_filename_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     """Batch index, size, version and report date parsed from EMIR file names."""
     enabled = inputs.settings_for(spark, source_dir, "EMIR").enable_filename_regex
@@ -188,6 +210,25 @@ def batch_filename_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB) stating what client_filename_fields returns.
+CLIENT_FILENAME_FIELDS_SQL = r"""
+WITH f AS (SELECT DISTINCT file_path, file_name FROM landing_files WHERE regime = 'MIFIR'),
+m AS (
+  SELECT file_path,
+         (SELECT enable_filename_regex FROM regime_settings WHERE regime = 'MIFIR') AS enabled,
+         NULLIF(regexp_extract(file_name, '^(\d+)_', 1), '') AS client,
+         NULLIF(regexp_extract(file_name, '^\d+_(\d{14})_', 1), '') AS ts,
+         NULLIF(regexp_extract(file_name, '^\d+_\d{14}_(\d+)_', 1), '') AS seq
+  FROM f)
+SELECT file_path,
+       CASE WHEN enabled THEN client END AS client_id_from_filename,
+       CASE WHEN enabled THEN ts END AS filename_timestamp,
+       CASE WHEN enabled THEN timezone('UTC', try_strptime(ts, '%Y%m%d%H%M%S')) END AS filename_timestamp_parsed,
+       CASE WHEN enabled THEN TRY_CAST(seq AS INTEGER) END AS filename_sequence
+FROM m
+"""
+
+
 def client_filename_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     """Client id, file timestamp and sequence parsed from MiFIR file names."""
     enabled = inputs.settings_for(spark, source_dir, "MIFIR").enable_filename_regex
@@ -196,6 +237,25 @@ def client_filename_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     return files.select("file_path", *[c.alias(n) for n, c in fields.items()])
 
 
+# Reference SQL (DuckDB) stating what emir_reporting_date returns.
+EMIR_REPORTING_DATE_SQL = r"""
+WITH listed AS (SELECT DISTINCT file_path, modified_at FROM landing_files),
+f AS (
+  SELECT DISTINCT file_path, file_name, modified_at,
+         (SELECT enable_filename_regex FROM regime_settings WHERE regime = 'EMIR') AS enabled,
+         NULLIF(regexp_extract(file_name, '-(\d{6})_', 1), '') AS d
+  FROM landing_files WHERE regime = 'EMIR')
+SELECT 'envelope' AS kind, file_path,
+       COALESCE(
+         CASE WHEN enabled THEN TRY_CAST('20' || substr(d, 1, 2) || '-' || substr(d, 3, 2) || '-' || substr(d, 5, 2) AS DATE) END,
+         CAST(modified_at AT TIME ZONE 'UTC' AS DATE)) AS reporting_date
+FROM f
+UNION ALL
+SELECT 'rows' AS kind, r.file_path, CAST(l.modified_at AT TIME ZONE 'UTC' AS DATE) AS reporting_date
+FROM (SELECT DISTINCT file_path FROM emir_stat_rows) r LEFT JOIN listed l USING (file_path)
+"""
+
+
 def emir_reporting_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """EMIR reporting date of envelopes (file-name date, else file time) and of rows (file time)."""
     enabled = inputs.settings_for(spark, source_dir, "EMIR").enable_filename_regex
@@ -212,6 +272,20 @@ def emir_reporting_date(spark: SparkSession, source_dir: str) -> DataFrame:
     return envelopes.unionByName(rows)
 
 
+# Reference SQL (DuckDB) stating what mifir_reporting_date returns.
+MIFIR_REPORTING_DATE_SQL = r"""
+WITH f AS (
+  SELECT DISTINCT file_path, file_name, modified_at,
+         (SELECT enable_filename_regex FROM regime_settings WHERE regime = 'MIFIR') AS enabled,
+         NULLIF(regexp_extract(file_name, '^\d+_(\d{14})_', 1), '') AS ts
+  FROM landing_files WHERE regime = 'MIFIR')
+SELECT file_path,
+       COALESCE(CASE WHEN enabled THEN CAST(try_strptime(ts, '%Y%m%d%H%M%S') AS DATE) END,
+                CAST(modified_at AT TIME ZONE 'UTC' AS DATE)) AS reporting_date
+FROM f
+"""
+
+
 def mifir_reporting_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """MiFIR reporting date: file-name timestamp date, else the file's modification date."""
     enabled = inputs.settings_for(spark, source_dir, "MIFIR").enable_filename_regex

@@ -12,6 +12,12 @@ from ..sources.tables import landing_listing, row_table
 from . import emir_columns, inputs, mifir_columns, reports
 
 
+# Reference SQL (DuckDB) stating what records_per_file returns.
+RECORDS_PER_FILE_SQL = """
+SELECT file_path, CAST(count(*) AS BIGINT) AS number_of_records FROM mifir_tx_rows GROUP BY file_path
+"""
+
+
 def records_per_file(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows read per MiFIR file, filling the envelope's missing record count."""
     return reports.records_per_file(row_table(spark, source_dir, "MIFIR").select("file_path"))

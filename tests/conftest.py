@@ -5,10 +5,14 @@ from __future__ import annotations
 import os
 import sys
 import tempfile
+import time
 
 import pytest
 
 sys.path.insert(0, os.path.dirname(__file__))
+# Timestamps collected from Spark are naive local times; pin them to UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 
 def data_root() -> str:
