@@ -211,3 +211,63 @@ def get(payload, path: str):
             return None
         node = node.get(step) if isinstance(node, dict) else None
     return node
+
+
+_ANY_TAG = re.compile(r"<[^<>]*>")
+_START_NAME = re.compile(r"^<([A-Za-z_][\w.:\-]*)")
+
+
+def close_envelope(text: str | None) -> str | None:
+    """``text`` with an end tag appended for every element still open."""
+    if text is None:
+        return None
+    stack: list[str] = []
+    for m in _ANY_TAG.finditer(text):
+        tag = m.group(0)
+        if tag.startswith(("<?", "<!")):
+            continue
+        if tag.startswith("</"):
+            if stack:
+                stack.pop()
+        elif not tag.endswith("/>"):
+            name = _START_NAME.match(tag)
+            if name:
+                stack.append(name.group(1))
+    return text + "".join(f"</{n}>" for n in reversed(stack))
+
+
+def envelope(text: str | None):
+    """Root element of the closed envelope without namespaces; None when not well-formed."""
+    closed = close_envelope(text)
+    if closed is None or not closed.strip():
+        return None
+    return parse(closed)
+
+
+def find_text(root, path: str) -> str | None:
+    """Trimmed text at a dotted path below ``root``; None when absent or empty."""
+    node = root
+    for step in path.split("."):
+        if node is None:
+            return None
+        node = next((c for c in node if local(c.tag) == step), None)
+    if node is None:
+        return None
+    text = (node.text or "").strip()
+    return text or None
+
+
+def to_timestamp(text: str | None):
+    if text is None:
+        return None
+    try:
+        return _timestamp(text)
+    except (Bad, ValueError):
+        return None
+
+
+def to_int(text: str | None):
+    if text is None or not _INT.match(text):
+        return None
+    value = int(text)
+    return value if -(2**31) <= value < 2**31 else None
