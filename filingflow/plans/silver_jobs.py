@@ -1,4 +1,8 @@
-"""Named jobs building the EMIR and MiFIR silver tables and their column groups."""
+"""Named jobs building the EMIR and MiFIR silver tables and their column groups.
+
+Silver tables depend only on the typed payload, never on the validation
+verdict, so these jobs parse rows without the validation pass.
+"""
 
 from __future__ import annotations
 
@@ -43,7 +47,7 @@ emir_trade_energy = _emir_group("emir_trade_energy")
 
 def emir_trade_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reconciliation flag, reporting time and date, and lineage of each EMIR row."""
-    raw = inputs.raw(spark, source_dir, "EMIR")
+    raw = inputs.raw(spark, source_dir, "EMIR", validate=False)
     audit = emir_columns.audit(
         F.col("row"), F.col("file_path"), F.col("file_name"), F.col("_file_modification_time"), F.col("_ingested_at")
     )
@@ -61,17 +65,17 @@ def emir_trade_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def emir_trade(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 231-column EMIR trade table, one row per row element."""
-    return emir.trade(inputs.raw(spark, source_dir, "EMIR"))
+    return emir.trade(inputs.raw(spark, source_dir, "EMIR", validate=False))
 
 
 def emir_trade_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
     """The six EMIR schedule arrays of good rows in one child table."""
-    return emir.trade_schedule(inputs.raw(spark, source_dir, "EMIR"))
+    return emir.trade_schedule(inputs.raw(spark, source_dir, "EMIR", validate=False))
 
 
 def emir_trade_beneficiary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per beneficiary of each good EMIR row."""
-    return emir.trade_beneficiary(inputs.raw(spark, source_dir, "EMIR"))
+    return emir.trade_beneficiary(inputs.raw(spark, source_dir, "EMIR", validate=False))
 
 
 def emir_submission_file(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -123,13 +127,13 @@ def mifir_txn_identity(spark: SparkSession, source_dir: str) -> DataFrame:
 def mifir_transaction(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 134-column MiFIR transaction table, cancellations included."""
     regex = inputs.settings_for(spark, source_dir, "MIFIR").enable_filename_regex
-    return mifir.transaction(inputs.raw(spark, source_dir, "MIFIR"), regex)
+    return mifir.transaction(inputs.raw(spark, source_dir, "MIFIR", validate=False), regex)
 
 
 def mifir_transaction_party(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per buyer and seller account owner and decision maker of good new transactions."""
     regex = inputs.settings_for(spark, source_dir, "MIFIR").enable_filename_regex
-    return mifir.transaction_party(inputs.raw(spark, source_dir, "MIFIR"), regex)
+    return mifir.transaction_party(inputs.raw(spark, source_dir, "MIFIR", validate=False), regex)
 
 
 def mifir_submission_file(spark: SparkSession, source_dir: str) -> DataFrame:
