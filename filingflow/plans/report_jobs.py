@@ -9,7 +9,7 @@ from ..functions.columns import at
 from ..functions.filenames import to_int, utc_timestamp
 from ..sources.rows import file_name_of
 from ..sources.tables import landing_listing, row_table
-from . import emir_columns, inputs, mifir_columns, reports
+from . import emir_columns, inputs, lifecycle, mifir, mifir_columns, reports
 
 
 # Reference SQL (DuckDB) stating what records_per_file returns.
@@ -96,3 +96,18 @@ def new_and_cancelled_per_file(spark: SparkSession, source_dir: str) -> DataFram
             at(r, "New.Tx.Pric.Pric.MntryVal.Amt._VALUE").alias("price_amount"),
         )
     )
+
+
+def trade_latest_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest reported state of every EMIR trade id, with its number of reports."""
+    return lifecycle.trade_latest_state(inputs.raw(spark, source_dir, "EMIR", validate=False))
+
+
+def cancelled_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """MiFIR transaction ids with both new and cancellation rows, and when each was first filed."""
+    regex = inputs.settings_for(spark, source_dir, "MIFIR").enable_filename_regex
+    raw = inputs.raw(spark, source_dir, "MIFIR", validate=False)
+    dated = raw.withColumn(
+        "reporting_date", mifir.reporting_date(F.col("file_name"), F.col("_file_modification_time"), regex)
+    )
+    return lifecycle.cancelled_transactions(dated)
