@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 _LOCK = threading.Lock()
 _STAGED: dict[tuple[str, str], str] = {}
 
-# Largest lookup side (rows) that is broadcast; beyond it the join shuffles and
-# adaptive execution splits skewed keys.
+# Largest lookup side that is broadcast, measured before the join: rows, and
+# bytes of the side's rows written as JSON text (an upper bound of the
+# compact in-memory form).  Beyond either bound the join shuffles, and
+# adaptive execution splits a hot key.
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -123,12 +126,16 @@ def lookup_join(
     on: str | list[str],
     how: str = "left",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join a per-key lookup table onto a large table.
 
-    The lookup side is broadcast only after counting it; a larger side is
-    joined by shuffle, where adaptive execution splits a hot key.
+    The lookup side is measured first (row count and serialized size, in one
+    pass); it is broadcast only within both bounds.  A larger side is joined
+    by shuffle, where adaptive execution splits a hot key of the big side.
     """
-    if small.count() <= max_broadcast_rows:
+    size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in small.columns])))
+    measured = small.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(size), F.lit(0)).alias("b")).first()
+    if measured["n"] <= max_broadcast_rows and measured["b"] <= max_broadcast_bytes:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
