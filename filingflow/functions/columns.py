@@ -8,13 +8,32 @@ NULL.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 
+_BUILT: dict = {}
+
+
+def built_once(key: str, build: Callable[[], list[Column]]) -> list[Column]:
+    """Column expressions built once per Spark application and reused.
+
+    A wide table is hundreds of nested-field expressions; building them costs
+    thousands of calls from Python into the JVM.  The expressions refer to
+    input columns by name only, so one list serves every query of the
+    application.
+    """
+    sc = SparkContext._active_spark_context
+    cache_key = (sc.applicationId if sc is not None else None, key)
+    if cache_key not in _BUILT:
+        _BUILT[cache_key] = build()
+    return _BUILT[cache_key]
+
+
 def at(root: Column, path: str) -> Column:
     """The value at a dotted ``path`` under ``root``; NULL when any ancestor is NULL.
 

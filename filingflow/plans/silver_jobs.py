@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import built_once
 from . import emir, emir_columns, inputs, mifir, mifir_columns
 
 
@@ -19,7 +20,7 @@ def _emir_group(name: str) -> Callable[[SparkSession, str], DataFrame]:
 
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         rows = inputs.parsed_rows(spark, source_dir, "EMIR")
-        return rows.select("file_path", "row_no", *group(F.col("row")))
+        return rows.select("file_path", "row_no", *built_once(name, lambda: group(F.col("row"))))
 
     job.__name__ = name
     job.__doc__ = f"The {name.removeprefix('emir_trade_').replace('_', ' ')} columns of each EMIR trade state row."
@@ -88,7 +89,7 @@ def _mifir_group(name: str) -> Callable[[SparkSession, str], DataFrame]:
 
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         rows = inputs.parsed_rows(spark, source_dir, "MIFIR")
-        return rows.select("file_path", "row_no", *group(F.col("row")))
+        return rows.select("file_path", "row_no", *built_once(name, lambda: group(F.col("row"))))
 
     job.__name__ = name
     job.__doc__ = f"The {name.removeprefix('mifir_txn_').replace('_', ' ')} columns of each MiFIR transaction row."
