@@ -175,7 +175,7 @@ def array_first_and_count(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views) stating what batch_filename_fields returns.
+# Expected result of batch_filename_fields as DuckDB SQL over the tables as views; tests compare the job with it.
 BATCH_FILENAME_FIELDS_SQL = r"""
 WITH f AS (SELECT DISTINCT file_path, file_name FROM landing_files WHERE regime = 'EMIR'),
 m AS (
@@ -210,7 +210,7 @@ def batch_filename_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) stating what client_filename_fields returns.
+# Expected result of client_filename_fields as DuckDB SQL; tests compare the job with it.
 CLIENT_FILENAME_FIELDS_SQL = r"""
 WITH f AS (SELECT DISTINCT file_path, file_name FROM landing_files WHERE regime = 'MIFIR'),
 m AS (
@@ -237,7 +237,7 @@ def client_filename_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     return files.select("file_path", *[c.alias(n) for n, c in fields.items()])
 
 
-# Reference SQL (DuckDB) stating what emir_reporting_date returns.
+# Expected result of emir_reporting_date as DuckDB SQL; tests compare the job with it.
 EMIR_REPORTING_DATE_SQL = r"""
 WITH listed AS (SELECT DISTINCT file_path, modified_at FROM landing_files),
 f AS (
@@ -272,7 +272,7 @@ def emir_reporting_date(spark: SparkSession, source_dir: str) -> DataFrame:
     return envelopes.unionByName(rows)
 
 
-# Reference SQL (DuckDB) stating what mifir_reporting_date returns.
+# Expected result of mifir_reporting_date as DuckDB SQL; tests compare the job with it.
 MIFIR_REPORTING_DATE_SQL = r"""
 WITH f AS (
   SELECT DISTINCT file_path, file_name, modified_at,

@@ -99,3 +99,27 @@ def cancelled_transactions(raw: DataFrame) -> DataFrame:
         "first_cancel_date",
         F.datediff("first_cancel_date", "first_new_date").alias("days_to_cancel"),
     )
+
+
+def late_trade_reports(raw: DataFrame, days: int = 7) -> DataFrame:
+    """Per reporting counterparty LEI: reports, late reports and the worst lateness in days.
+
+    A report is late when its file was modified more than ``days`` days after
+    the report's reporting time.  Rows that did not parse, lack a reporting
+    time, or come from an unlisted file are not counted; a NULL LEI forms its
+    own group.  One group-by, combined per task before the shuffle, so a
+    dominant reporter costs one partial row per task.
+    """
+    r = F.col("row")
+    reported = at(r, "CtrPtySpcfcData.RptgTmStmp")
+    lateness = (F.unix_seconds(F.col("_file_modification_time")) - F.unix_seconds(reported)) / 86400.0
+    rows = raw.filter(r.isNotNull() & reported.isNotNull() & F.col("_file_modification_time").isNotNull()).select(
+        at(r, "CtrPtySpcfcData.CtrPty.RptgCtrPty.Id.Lgl.Id.LEI").alias("reporter_lei"),
+        lateness.alias("days_late"),
+    )
+    late = F.col("days_late") > F.lit(days)
+    return rows.groupBy("reporter_lei").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count(F.when(late, 1)).alias("late_reports"),
+        F.max(F.when(late, F.floor("days_late"))).cast("int").alias("max_days_late"),
+    )

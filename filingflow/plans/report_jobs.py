@@ -12,7 +12,7 @@ from ..sources.tables import landing_listing, row_table
 from . import emir_columns, inputs, lifecycle, mifir, mifir_columns, reports
 
 
-# Reference SQL (DuckDB) stating what records_per_file returns.
+# Expected result of records_per_file as DuckDB SQL; tests compare the job with it.
 RECORDS_PER_FILE_SQL = """
 SELECT file_path, CAST(count(*) AS BIGINT) AS number_of_records FROM mifir_tx_rows GROUP BY file_path
 """
@@ -111,3 +111,8 @@ def cancelled_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
         "reporting_date", mifir.reporting_date(F.col("file_name"), F.col("_file_modification_time"), regex)
     )
     return lifecycle.cancelled_transactions(dated)
+
+
+def late_trade_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per EMIR reporting counterparty: reports, reports filed more than a week late, worst lateness."""
+    return lifecycle.late_trade_reports(inputs.raw(spark, source_dir, "EMIR", validate=False))

@@ -63,3 +63,26 @@ def test_cancelled_transactions(spark, mid_dir):
     }
     assert got == expected
     assert expected
+
+
+def test_late_trade_reports(spark, mid_dir):
+    import math
+
+    modified = _modified(mid_dir)
+    groups: dict = {}
+    for r in pq.read_table(f"{mid_dir}/emir_stat_rows.parquet").to_pylist():
+        failed, _, p = bf.check(r["stat_xml"], EMIR.row, EMIR.row_tag)
+        ts = None if failed else bf.get(p, "CtrPtySpcfcData.RptgTmStmp")
+        mod = modified.get(r["file_path"])
+        if ts is None or mod is None:
+            continue
+        lei = bf.get(p, "CtrPtySpcfcData.CtrPty.RptgCtrPty.Id.Lgl.Id.LEI")
+        days = (mod - ts).total_seconds() / 86400.0
+        n, late, worst = groups.get(lei, (0, 0, None))
+        if days > 7:
+            late += 1
+            worst = max(worst or -(10**9), math.floor(days))
+        groups[lei] = (n + 1, late, worst)
+    got = {r.reporter_lei: (r.reports, r.late_reports, r.max_days_late) for r in report_jobs.late_trade_reports(spark, mid_dir).collect()}
+    assert got == groups
+    assert any(v[1] for v in groups.values())
