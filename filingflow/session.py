@@ -19,6 +19,9 @@ _STAGED: dict[tuple[str, str], str] = {}
 # adaptive execution splits a hot key.
 MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+# Buckets a hot key of the big side is split into when the lookup is joined by
+# shuffle; the lookup side is copied once per bucket.
+SALT_BUCKETS = 32
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -127,15 +130,22 @@ def lookup_join(
     how: str = "left",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    salt_buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
-    """Join a per-key lookup table onto a large table.
+    """Join a per-key lookup table (at most one row per key) onto a large table.
 
     The lookup side is measured first (row count and serialized size, in one
-    pass); it is broadcast only within both bounds.  A larger side is joined
-    by shuffle, where adaptive execution splits a hot key of the big side.
+    pass); it is broadcast only within both bounds.  A larger lookup is joined
+    by shuffle on (key, salt): each big row gets a salt from a hash of its own
+    columns, and the lookup is copied once per salt value, so a key holding a
+    large share of the big side is spread over ``salt_buckets`` tasks.
     """
     size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in small.columns])))
     measured = small.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(size), F.lit(0)).alias("b")).first()
     if measured["n"] <= max_broadcast_rows and measured["b"] <= max_broadcast_bytes:
         return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+    keys = [on] if isinstance(on, str) else list(on)
+    salt = "_lookup_salt"
+    salted_big = big.withColumn(salt, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salt_buckets)))
+    copies = small.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)).cast("array<bigint>")))
+    return salted_big.join(copies, keys + [salt], how).drop(salt)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from .pipeline import finish, start
 from .store import Store
@@ -17,10 +18,14 @@ def append_to_table(stream: DataFrame, store: Store, name: str) -> None:
     finish(start(stream, store, name))
 
 
-def distinct_files(raw: DataFrame) -> DataFrame:
+def distinct_files(raw: DataFrame, salt_buckets: int = 32) -> DataFrame:
     """Each ``file_path`` once across all micro-batches of a raw stream.
 
-    A stateful de-duplication: the state holds one key per file (not per row),
-    so it grows with the number of files received.
+    Two stateful de-duplications: first on (file, salt), with the salt taken
+    from the row's position, so the rows of one very large file are spread
+    over ``salt_buckets`` tasks instead of one; then on the file alone, over
+    at most ``salt_buckets`` rows per file.  State holds keys per file (not
+    per row), so it grows with the number of files received.
     """
-    return raw.select("file_path").dropDuplicates(["file_path"])
+    salted = raw.select("file_path", F.pmod(F.xxhash64("row_no"), F.lit(salt_buckets)).alias("_salt"))
+    return salted.dropDuplicates(["file_path", "_salt"]).select("file_path").dropDuplicates(["file_path"])
