@@ -12,7 +12,9 @@ executes the plan rows.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,3 +57,26 @@ def cleanup_plan(files: DataFrame, headers: DataFrame, regimes: list[RegimeSetti
 def not_yet_done(plan: DataFrame, done: DataFrame) -> DataFrame:
     """Plan rows for files not acted on by an earlier run (so no file is acted on twice)."""
     return plan.join(done.select("file_path").dropDuplicates(["file_path"]), "file_path", "left_anti")
+
+
+def record_actions(plan: DataFrame, log_path: str, dry_run: bool = True) -> DataFrame:
+    """The MOVE and DELETE rows of ``plan`` not yet in the action log at ``log_path``.
+
+    Unless ``dry_run``, they are appended to the log under a fresh run id; the
+    storage's lifecycle tooling executes logged actions, and a later run skips
+    files already logged.  A dry run only returns the rows and writes nothing.
+    """
+    spark = plan.sparkSession
+    try:
+        done = spark.read.parquet(log_path)
+    except AnalysisException:
+        done = spark.createDataFrame([], "file_path string")
+    due = not_yet_done(plan.filter(F.col("action") != "NONE"), done)
+    if dry_run:
+        return due
+    run_id = uuid.uuid4().hex
+    due.withColumns({"run_id": F.lit(run_id), "planned_at": F.current_timestamp()}).write.mode("append").parquet(
+        log_path
+    )
+    logged = spark.read.parquet(log_path)
+    return logged.filter(F.col("run_id") == run_id).select(*plan.columns)

@@ -79,3 +79,24 @@ def test_bronze_and_silver_runs(spark, scratch):
     assert open_store(spark, f"{scratch}/store").generation == rebuilt.generation
     # The earlier generation is left as it was.
     assert store.read("mifir_raw").count() == 4
+
+
+def test_cleanup_acts_once_and_dry_run_writes_nothing(spark, scratch):
+    from filingflow.operators.cleanup import cleanup_plan, record_actions
+
+    regimes = [
+        RegimeSettings("MIFIR", "Tx", "/landing/mifir", "mifir_", clean_source_mode="MOVE",
+                       clean_source_destination="/archive/mifir", retention_days=7),
+    ]
+    files = spark.createDataFrame([_file("/landing/mifir/2024/a.xml"), _file("/landing/mifir/2024/b.xml")], LISTING_SCHEMA)
+    headers = files.filter("file_path like '%a.xml'")
+    plan = cleanup_plan(files, headers, regimes, T0 + dt.timedelta(days=30))
+    assert {(r.file_path, r.action, r.destination) for r in plan.collect()} == {
+        ("/landing/mifir/2024/a.xml", "MOVE", "/archive/mifir/2024/a.xml"),
+        ("/landing/mifir/2024/b.xml", "NONE", None),
+    }
+    log = f"{scratch}/cleanup_log"
+    assert record_actions(plan, log, dry_run=True).count() == 1
+    assert record_actions(plan, log, dry_run=False).count() == 1
+    assert record_actions(plan, log, dry_run=False).count() == 0
+    assert spark.read.parquet(log).count() == 1
