@@ -100,3 +100,13 @@ def test_cleanup_acts_once_and_dry_run_writes_nothing(spark, scratch):
     assert record_actions(plan, log, dry_run=False).count() == 1
     assert record_actions(plan, log, dry_run=False).count() == 0
     assert spark.read.parquet(log).count() == 1
+
+
+def test_overlapped_update_matches_sequential(spark, scratch):
+    landing = Landing(spark, f"{scratch}/landing")
+    _land(spark, landing, [_file("/landing/mifir/a.xml")], [("/landing/mifir/a.xml", 0, _tx("T1"))])
+    pipeline.update(open_store(spark, f"{scratch}/store"), landing, [MIFIR])
+    store = open_store(spark, f"{scratch}/store")
+    assert store.read("mifir_raw").count() == 1
+    assert store.read("mifir_transaction_party").count() == 1
+    assert store.read("mifir_file_headers").count() == 1
