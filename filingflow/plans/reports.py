@@ -3,7 +3,11 @@
 Row tables are large and one file may hold a large share of all rows, while
 the file side is one row per file.  Every report therefore aggregates rows per
 file first (a partial, map-side combined aggregation that is immune to a hot
-file) and only then joins the small per-file result to the file side.
+file) and only then joins the per-file result to the file side.  Both sides of
+that join are per file, so adaptive execution chooses its strategy from the
+measured sizes of the shuffled sides; rows themselves are only joined to a
+per-file lookup through ``lookup_join``, which measures the lookup before
+broadcasting it.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ def record_count_check(files: DataFrame, rows: DataFrame) -> DataFrame:
     ``files`` has (file_path, declared_records); a file without rows reads 0.
     """
     counts = records_per_file(rows).withColumnRenamed("number_of_records", "rows_read")
-    joined = lookup_join(files, counts, "file_path", "left")
+    joined = files.join(counts, "file_path", "left")
     rows_read = F.coalesce(F.col("rows_read"), F.lit(0)).cast("bigint")
     return joined.select(
         "file_path",
@@ -42,7 +46,7 @@ def files_with_failures(files: DataFrame, raw: DataFrame) -> DataFrame:
         .groupBy("file_path")
         .agg(F.count(F.lit(1)).alias("quarantined_rows"))
     )
-    joined = lookup_join(files.select("file_path"), bad, "file_path", "left")
+    joined = files.select("file_path").join(bad, "file_path", "left")
     n = F.coalesce(F.col("quarantined_rows"), F.lit(0)).cast("bigint")
     return joined.select("file_path", n.alias("quarantined_rows"), (n > 0).alias("has_failures"))
 
@@ -56,7 +60,7 @@ def quarantine_by_sender(files: DataFrame, raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows_read"),
         F.count(F.when(F.col("corrupt"), 1)).alias("quarantined"),
     )
-    joined = lookup_join(files, per_file, "file_path", "left")
+    joined = files.join(per_file, "file_path", "left")
     return joined.groupBy("sender_lei").agg(
         F.count(F.lit(1)).alias("files"),
         F.coalesce(F.sum("rows_read"), F.lit(0)).cast("bigint").alias("rows_read"),
