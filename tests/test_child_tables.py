@@ -113,3 +113,15 @@ def test_trade_beneficiary(spark, small_dir):
         )
     )
     assert got == expected
+
+
+def test_drop_corrupt_leaves_out_rows_that_did_not_parse(spark, small_dir):
+    from filingflow.plans import emir, inputs, mifir
+
+    raw = inputs.raw(spark, small_dir, "EMIR", validate=False)
+    good = sum(1 for _ in _good(small_dir, "emir_stat_rows", "stat_xml", EMIR))
+    assert emir.trade(raw).count() == raw.count()
+    assert emir.trade(raw, drop_corrupt=True).count() == good < raw.count()
+    mraw = inputs.raw(spark, small_dir, "MIFIR", validate=False)
+    mgood = sum(1 for _ in _good(small_dir, "mifir_tx_rows", "tx_xml", MIFIR))
+    assert mifir.transaction(mraw, drop_corrupt=True).count() == mgood
