@@ -81,3 +81,39 @@ def test_rows_with_envelope(spark, mid_dir):
             )
         ] += 1
     assert spark_rows(report_jobs.rows_with_envelope(spark, mid_dir)) == expected
+
+
+def test_mifir_envelope_core(spark, mid_dir):
+    from filingflow.plans import silver_jobs
+
+    expected = collections.Counter()
+    for path, r in _listed(mid_dir, "MIFIR").items():
+        root = bf.envelope(r["header_xml"])
+        get = (lambda p: None) if root is None else (lambda p: bf.find_text(root, p))
+        dup = get("BizAppHeader.AppHdr.PssblDplct")
+        expected[
+            (
+                path,
+                get("UVHeader.UVHeader.InternalClientId"),
+                get("UVHeader.UVHeader.DataCategory"),
+                get("UVHeader.UVHeader.SubmittingEntityID"),
+                get("UVHeader.UVHeader.FileID"),
+                get("BizAppHeader.AppHdr.CharSet"),
+                get("BizAppHeader.AppHdr.BizMsgIdr"),
+                get("BizAppHeader.AppHdr.MsgDefIdr"),
+                get("BizAppHeader.AppHdr.BizSvc"),
+                _ts(bf.to_timestamp(get("BizAppHeader.AppHdr.CreDt"))),
+                get("BizAppHeader.AppHdr.CpyDplct"),
+                None if dup is None or dup.lower() not in ("true", "false") else dup.lower() == "true",
+                get("BizAppHeader.AppHdr.Prty"),
+                "MIFIR",
+                None,
+            )
+        ] += 1
+    cols = [
+        "file_path", "unavista_internal_client_id", "unavista_data_category", "unavista_submitting_entity_id",
+        "unavista_file_id", "header_char_set", "biz_msg_id", "message_def_id", "business_service",
+        "header_creation_ts", "copy_duplicate_indicator", "possible_duplicate", "priority", "regulation",
+        "number_of_records",
+    ]
+    assert spark_rows(silver_jobs.mifir_envelope_core(spark, mid_dir).select(*cols)) == expected
