@@ -117,3 +117,38 @@ def test_mifir_envelope_core(spark, mid_dir):
         "number_of_records",
     ]
     assert spark_rows(silver_jobs.mifir_envelope_core(spark, mid_dir).select(*cols)) == expected
+
+
+def test_envelope_scan_is_clean_xml(spark, mid_dir):
+    import re
+    import xml.etree.ElementTree as ET
+
+    from filingflow.plans import scan_jobs
+
+    rows = scan_jobs.envelope_scan(spark, mid_dir).collect()
+    listed = _listed(mid_dir, None)
+    assert sorted(r.file_path for r in rows) == sorted(listed)
+    for r in rows:
+        if bf.envelope(listed[r.file_path]["header_xml"]) is None:
+            assert r.envelope_xml is None
+            continue
+        text = r.envelope_xml
+        assert text is not None and "xmlns" not in text
+        root = ET.fromstring(re.sub(r"<\?xml[^>]*\?>", "", text).strip())
+        for element in root.iter():
+            assert ":" not in element.tag
+            assert len(element) or (element.text or "").strip() or element.attrib, element.tag
+
+
+def test_file_lineage(spark, mid_dir):
+    from filingflow.plans import scan_jobs
+
+    listed = _listed(mid_dir, None)
+    expected = collections.Counter()
+    for r in pq.read_table(f"{mid_dir}/mifir_tx_rows.parquet").to_pylist():
+        file = listed.get(r["file_path"])
+        expected[
+            (r["file_path"], r["row_no"], r["file_path"].rsplit("/", 1)[-1], _ts(None if file is None else file["modified_at"]))
+        ] += 1
+    got = spark_rows(scan_jobs.file_lineage(spark, mid_dir).drop("ingested_at"))
+    assert got == expected
