@@ -86,3 +86,25 @@ def test_trade_fields_match(spark, small_dir):
         for r in scan_jobs.xml_row_scan(spark, small_dir).collect()
     )
     assert got == expected
+
+
+def test_scan_jobs_carry_the_verdicts(spark, mid_dir):
+    from frames import spark_rows
+
+    from filingflow.plans import scan_jobs
+
+    emir_rows = pq.read_table(f"{mid_dir}/emir_stat_rows.parquet").to_pylist()
+    validated = collections.Counter()
+    for r in emir_rows:
+        parse_failed, rule_failed, _ = bf.check(r["stat_xml"], EMIR.row, EMIR.row_tag)
+        validated[(r["file_path"], r["row_no"], parse_failed, parse_failed or rule_failed)] += 1
+    assert spark_rows(scan_jobs.xml_validated_scan(spark, mid_dir)) == validated
+
+    split, capture = collections.Counter(), collections.Counter()
+    for r in pq.read_table(f"{mid_dir}/mifir_tx_rows.parquet").to_pylist():
+        parse_failed, _, p = bf.check(r["tx_xml"], MIFIR.row, MIFIR.row_tag)
+        split[(r["file_path"], r["row_no"], parse_failed)] += 1
+        tx = None if parse_failed else (bf.get(p, "New.TxId") or bf.get(p, "Cxl.TxId"))
+        capture[(r["file_path"], r["row_no"], r["tx_xml"] if parse_failed else None, tx)] += 1
+    assert spark_rows(scan_jobs.split_corrupt(spark, mid_dir)) == split
+    assert spark_rows(scan_jobs.xml_corrupt_capture(spark, mid_dir)) == capture
