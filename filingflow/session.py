@@ -15,8 +15,8 @@ _STAGED: dict[tuple[str, str], str] = {}
 
 # Largest lookup side that is broadcast, measured before the join: rows, and
 # bytes of the side's rows written as JSON text (an upper bound of the
-# compact in-memory form).  Beyond either bound the join shuffles, and
-# adaptive execution splits a hot key.
+# compact in-memory form).  Beyond either bound the join shuffles on
+# (key, salt), so a hot key of the big side is split over several tasks.
 MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 # Buckets a hot key of the big side is split into when the lookup is joined by
