@@ -34,11 +34,34 @@ def built_once(key: str, build: Callable[[], list[Column]]) -> list[Column]:
     return _BUILT[cache_key]
 
 
+_PATH = "_filingflow_path"
+
+
+def _marked(column: Column, name: str) -> Column:
+    try:
+        setattr(column, _PATH, name)
+    except AttributeError:
+        pass
+    return column
+
+
+def path_root(name: str) -> Column:
+    """The named struct column ``name``, as a root for ``at``."""
+    return _marked(F.col(name), name)
+
+
 def at(root: Column, path: str) -> Column:
     """The value at a dotted ``path`` under ``root``; NULL when any ancestor is NULL.
 
     Through an array the result is an array of the field, one slot per element.
+    From a ``path_root`` the whole path is one column reference, a single call
+    into the JVM instead of one per step (wide tables read hundreds of paths).
     """
+    # Read the mark from the instance itself: attribute access on a Column
+    # would otherwise mean a struct field.
+    base = vars(root).get(_PATH) if hasattr(root, "__dict__") else None
+    if base is not None:
+        return _marked(F.col(f"{base}.{path}"), f"{base}.{path}")
     out = root
     for part in path.split("."):
         out = out.getField(part)

@@ -12,6 +12,7 @@ from ..functions.columns import (
     first_element,
     flatten_paths as flatten_paths_cols,
     non_empty,
+    path_root,
     presence_flag as presence,
     typed_null_columns as typed_nulls,
 )
@@ -33,7 +34,7 @@ TX = emir_columns.TX
 def flatten_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nested EMIR leaves as named flat columns; arrays pass through whole."""
     rows = inputs.parsed_rows(spark, source_dir, "EMIR")
-    r = F.col("row")
+    r = path_root("row")
     return rows.select(
         "file_path",
         "row_no",
@@ -56,14 +57,14 @@ def flatten_block(spark: SparkSession, source_dir: str) -> DataFrame:
     """The organisation block applied to broker, submitting agent and clearing member."""
     rows = inputs.parsed_rows(spark, source_dir, "EMIR")
     return rows.select(
-        "file_path", "row_no", *emir_columns.roles(F.col("row"), ("broker", "submitting_agent", "clearing_member"))
+        "file_path", "row_no", *emir_columns.roles(path_root("row"), ("broker", "submitting_agent", "clearing_member"))
     )
 
 
 def choice_label(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nature of the reporting and the other counterparty: FI, NFI, CCP or OTHR."""
     rows = inputs.parsed_rows(spark, source_dir, "EMIR")
-    r = F.col("row")
+    r = path_root("row")
     p = emir_columns.PARTIES
     return rows.select(
         "file_path",
@@ -79,9 +80,9 @@ def choice_value(spark: SparkSession, source_dir: str) -> DataFrame:
         F.lit("EMIR").alias("source"),
         "file_path",
         "row_no",
-        emir_columns.sectors(F.col("row"), f"{emir_columns.PARTIES}.RptgCtrPty.Ntr").alias("value"),
+        emir_columns.sectors(path_root("row"), f"{emir_columns.PARTIES}.RptgCtrPty.Ntr").alias("value"),
     )
-    tid = mifir_columns.transaction_id(F.col("row"))
+    tid = mifir_columns.transaction_id(path_root("row"))
     m = inputs.parsed_rows(spark, source_dir, "MIFIR").select(
         F.lit("MIFIR").alias("source"), "file_path", "row_no", F.when(tid.isNotNull(), F.array(tid)).alias("value")
     )
@@ -91,7 +92,7 @@ def choice_value(spark: SparkSession, source_dir: str) -> DataFrame:
 def presence_flag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the trade is cleared and whether it names a prior trade."""
     rows = inputs.parsed_rows(spark, source_dir, "EMIR")
-    r = F.col("row")
+    r = path_root("row")
     return rows.select(
         "file_path",
         "row_no",
@@ -103,7 +104,7 @@ def presence_flag(spark: SparkSession, source_dir: str) -> DataFrame:
 def money_parts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Contract value split into value, currency and sign; the sign is not applied."""
     rows = inputs.parsed_rows(spark, source_dir, "EMIR")
-    return rows.select("file_path", "row_no", *emir_columns.valuation(F.col("row"))[:3])
+    return rows.select("file_path", "row_no", *emir_columns.valuation(path_root("row"))[:3])
 
 
 def typed_null_columns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,7 +113,7 @@ def typed_null_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows.select(
         "file_path",
         "row_no",
-        mifir_columns.transaction_id(F.col("row")).alias("transaction_id"),
+        mifir_columns.transaction_id(path_root("row")).alias("transaction_id"),
         *typed_nulls(
             {"instrument_commodity_derivative": "boolean", "instrument_maturity_dt": "date", "executing_person_lei": "string"}
         ),
@@ -121,8 +122,8 @@ def typed_null_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def explode_children(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per beneficiary of each good EMIR row, with its position."""
-    rows = inputs.parsed_rows(spark, source_dir, "EMIR").filter(F.col("row").isNotNull())
-    r = F.col("row")
+    rows = inputs.parsed_rows(spark, source_dir, "EMIR").filter(path_root("row").isNotNull())
+    r = path_root("row")
     return rows.select(
         "file_path",
         "row_no",
@@ -134,7 +135,7 @@ def explode_children(spark: SparkSession, source_dir: str) -> DataFrame:
 def union_tagged(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buyer and seller account owners of good new transactions, tagged by side."""
     rows = inputs.parsed_rows(spark, source_dir, "MIFIR")
-    r = F.col("row")
+    r = path_root("row")
     entries = F.filter(mifir.party_entries(r), lambda e: e.getField("party_role") == "ACCT_OWNR")
     return (
         rows.filter(r.isNotNull() & at(r, "New.TxId").isNotNull())
@@ -145,7 +146,7 @@ def union_tagged(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def array_pluck(spark: SparkSession, source_dir: str) -> DataFrame:
     """Aligned id, scheme and issuer arrays of the sender's other ids in each MiFIR envelope."""
-    others = at(F.col("env"), "BizAppHeader.AppHdr.Fr.OrgId.Id.OrgId.Othr")
+    others = at(path_root("env"), "BizAppHeader.AppHdr.Fr.OrgId.Id.OrgId.Othr")
     return inputs.envelopes(spark, source_dir, "MIFIR").select(
         "file_path",
         non_empty(pluck(others, "Id")).alias("other_ids"),
@@ -157,13 +158,13 @@ def array_pluck(spark: SparkSession, source_dir: str) -> DataFrame:
 def array_reshape(spark: SparkSession, source_dir: str) -> DataFrame:
     """Basket constituents of each EMIR row as flat (isin, alternative_id) structs."""
     rows = inputs.parsed_rows(spark, source_dir, "EMIR")
-    return rows.select("file_path", "row_no", emir_columns.basket_constituents(F.col("row")).alias("basket_constituents"))
+    return rows.select("file_path", "row_no", emir_columns.basket_constituents(path_root("row")).alias("basket_constituents"))
 
 
 def array_first_and_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """The buyer's first account owner, and the counts of owners and decision makers."""
     rows = inputs.parsed_rows(spark, source_dir, "MIFIR")
-    r = F.col("row")
+    r = path_root("row")
     owner = first_element(at(r, "New.Buyr.AcctOwnr"))
     return rows.select(
         "file_path",

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import at
+from ..functions.columns import at, path_root
 from ..functions.filenames import emir_row_reporting_date
 from . import emir_columns as C
 from . import mifir_columns as M
@@ -31,7 +31,7 @@ def trade_latest_state(raw: DataFrame) -> DataFrame:
     identical rows give one answer).  Rows that did not parse or carry no
     trade id are left out.  ``reports`` counts the rows of the trade.
     """
-    r = F.col("row")
+    r = path_root("row")
     t = C.TX
     states = raw.filter(r.isNotNull()).select(
         at(r, f"{t}.TxId.UnqTxIdr").alias("trade_id"),
@@ -70,7 +70,7 @@ def cancelled_transactions(raw: DataFrame) -> DataFrame:
     Each side is first reduced to one row per id (row count, first file by
     path, earliest reporting date), then the two are joined one to one.
     """
-    r = F.col("row")
+    r = path_root("row")
     rows = raw.filter(r.isNotNull()).select(
         M.action_type(r).alias("action_type"),
         M.transaction_id(r).alias("transaction_id"),
@@ -110,7 +110,7 @@ def late_trade_reports(raw: DataFrame, days: int = 7) -> DataFrame:
     own group.  One group-by, combined per task before the shuffle, so a
     dominant reporter costs one partial row per task.
     """
-    r = F.col("row")
+    r = path_root("row")
     reported = at(r, "CtrPtySpcfcData.RptgTmStmp")
     lateness = (F.unix_seconds(F.col("_file_modification_time")) - F.unix_seconds(reported)) / 86400.0
     rows = raw.filter(r.isNotNull() & reported.isNotNull() & F.col("_file_modification_time").isNotNull()).select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import at
+from ..functions.columns import at, path_root
 from ..functions.filenames import to_int, utc_timestamp
 from ..sources.rows import file_name_of
 from ..sources.tables import landing_listing, row_table
@@ -25,7 +25,7 @@ def records_per_file(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def record_count_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Declared record count of each EMIR file against the rows read from it."""
-    declared = at(F.col("env"), "Pyld.Document.DerivsTradStatRpt.RptHdr.NbRcrds")
+    declared = at(path_root("env"), "Pyld.Document.DerivsTradStatRpt.RptHdr.NbRcrds")
     files = inputs.envelopes(spark, source_dir, "EMIR").select(
         "file_path", to_int(F.trim(declared)).alias("declared_records")
     )
@@ -45,7 +45,7 @@ def files_with_failures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _emir_senders(spark: SparkSession, source_dir: str) -> DataFrame:
     return inputs.envelopes(spark, source_dir, "EMIR").select(
-        "file_path", at(F.col("env"), "Hdr.AppHdr.Fr.OrgId.Id.OrgId.Othr.Id").alias("sender_lei")
+        "file_path", at(path_root("env"), "Hdr.AppHdr.Fr.OrgId.Id.OrgId.Othr.Id").alias("sender_lei")
     )
 
 
@@ -57,9 +57,9 @@ def quarantine_by_sender(spark: SparkSession, source_dir: str) -> DataFrame:
 def emir_trades_with_envelope(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every EMIR row with the message id and sender of its file's envelope."""
     rows = inputs.parsed_rows(spark, source_dir, "EMIR").select(
-        "file_path", "row_no", at(F.col("row"), f"{emir_columns.TX}.TxId.UnqTxIdr").alias("trade_id")
+        "file_path", "row_no", at(path_root("row"), f"{emir_columns.TX}.TxId.UnqTxIdr").alias("trade_id")
     )
-    env = F.col("env")
+    env = path_root("env")
     envelopes = inputs.envelopes(spark, source_dir, "EMIR").select(
         "file_path",
         at(env, "Hdr.AppHdr.BizMsgIdr").alias("biz_msg_id"),
@@ -71,9 +71,9 @@ def emir_trades_with_envelope(spark: SparkSession, source_dir: str) -> DataFrame
 def rows_with_envelope(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every MiFIR row with the message id, client id and creation time of its file's envelope."""
     rows = inputs.parsed_rows(spark, source_dir, "MIFIR").select(
-        "file_path", "row_no", mifir_columns.transaction_id(F.col("row")).alias("transaction_id")
+        "file_path", "row_no", mifir_columns.transaction_id(path_root("row")).alias("transaction_id")
     )
-    env = F.col("env")
+    env = path_root("env")
     envelopes = inputs.envelopes(spark, source_dir, "MIFIR").select(
         "file_path",
         at(env, "BizAppHeader.AppHdr.BizMsgIdr").alias("biz_msg_id"),
@@ -88,7 +88,7 @@ def rows_with_envelope(spark: SparkSession, source_dir: str) -> DataFrame:
 def new_and_cancelled_per_file(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per MiFIR file name and action: transactions and the sum of monetary prices."""
     rows = inputs.parsed_rows(spark, source_dir, "MIFIR")
-    r = F.col("row")
+    r = path_root("row")
     return reports.new_and_cancelled_per_file(
         rows.select(
             file_name_of(F.col("file_path")).alias("file_name"),

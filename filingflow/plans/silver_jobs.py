@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import built_once
+from ..functions.columns import built_once, path_root
 from . import emir, emir_columns, inputs, mifir, mifir_columns
 
 
@@ -20,7 +20,7 @@ def _emir_group(name: str) -> Callable[[SparkSession, str], DataFrame]:
 
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         rows = inputs.parsed_rows(spark, source_dir, "EMIR")
-        return rows.select("file_path", "row_no", *built_once(name, lambda: group(F.col("row"))))
+        return rows.select("file_path", "row_no", *built_once(name, lambda: group(path_root("row"))))
 
     job.__name__ = name
     job.__doc__ = f"The {name.removeprefix('emir_trade_').replace('_', ' ')} columns of each EMIR trade state row."
@@ -50,7 +50,7 @@ def emir_trade_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reconciliation flag, reporting time and date, and lineage of each EMIR row."""
     raw = inputs.raw(spark, source_dir, "EMIR", validate=False)
     audit = emir_columns.audit(
-        F.col("row"), F.col("file_path"), F.col("file_name"), F.col("_file_modification_time"), F.col("_ingested_at")
+        path_root("row"), F.col("file_path"), F.col("file_name"), F.col("_file_modification_time"), F.col("_ingested_at")
     )
     return raw.select("row_no", *audit).select(
         "file_path",
@@ -89,7 +89,7 @@ def _mifir_group(name: str) -> Callable[[SparkSession, str], DataFrame]:
 
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         rows = inputs.parsed_rows(spark, source_dir, "MIFIR")
-        return rows.select("file_path", "row_no", *built_once(name, lambda: group(F.col("row"))))
+        return rows.select("file_path", "row_no", *built_once(name, lambda: group(path_root("row"))))
 
     job.__name__ = name
     job.__doc__ = f"The {name.removeprefix('mifir_txn_').replace('_', ' ')} columns of each MiFIR transaction row."
@@ -109,7 +109,7 @@ def mifir_txn_identity(spark: SparkSession, source_dir: str) -> DataFrame:
     regex = inputs.settings_for(spark, source_dir, "MIFIR").enable_filename_regex
     raw = inputs.raw(spark, source_dir, "MIFIR", validate=False)
     return raw.select(
-        "row_no", *mifir_columns.identity(F.col("row")), *mifir.lineage_tail(regex)
+        "row_no", *mifir_columns.identity(path_root("row")), *mifir.lineage_tail(regex)
     ).select(
         "file_path",
         "row_no",
@@ -152,7 +152,7 @@ def mifir_envelope_core(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _header(spark: SparkSession, source_dir: str):
     headers = inputs.headers(spark, source_dir, "MIFIR")
-    return headers, F.col("hdr_pyld_metadata").getField("BizAppHeader").getField("AppHdr")
+    return headers, path_root("hdr_pyld_metadata").getField("BizAppHeader").getField("AppHdr")
 
 
 def mifir_envelope_parties(spark: SparkSession, source_dir: str) -> DataFrame:
