@@ -14,6 +14,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
         edges.select(F.col("low").alias("node"), F.col("high").alias("other"))
     )
     least = both.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("low"))
+    least = stored(least, "links")  # a join of two plain shuffles splits a node with many links
     return both.where("other > node").join(least, "node").select(F.col("other").alias("high"), "low").distinct()
 
 

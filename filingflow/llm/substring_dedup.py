@@ -136,7 +136,8 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW, anchor: int = A
     stands for window i of the key's segment ``number``.
     """
     rows = _segment_rows(documents, window, anchor)
-    shared = rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
+    # Stored, so that both sides of the join are plain shuffles and a common anchor is split over tasks.
+    shared = stored(rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1"), "anchors")
     candidates = stored(rows.join(shared, "anchor").drop("anchor"), "segments")
     distinct = stored(
         candidates.groupBy("segment").agg(
