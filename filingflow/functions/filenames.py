@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# EMIR batch names: six digits (batch index, batch size), '-', version digit,
-# and a report date written as '-YYMMDD_'.
-BATCH_PATTERN = r"\d{6}-\d"
-ESMA_DATE_PATTERN = r"-\d{6}_"
+# EMIR batch names hold <batch index><batch size>-<version> and a report day as
+# -<year><month><day>_.
+BATCH_PATTERN = r"(\d{3})(\d{3})-(\d)"
+BATCH_PARTS = ("batch_index", "batch_size", "file_version")
+REPORT_DAY_PATTERN = r"-(\d\d)(\d\d)(\d\d)_"
 # MiFIR client names: <client digits>_<yyyyMMddHHmmss>_<sequence>_...
 CLIENT_PATTERN = r"^(\d+)_"
 CLIENT_TIME_PATTERN = r"^\d+_(\d{14})_"
@@ -32,22 +33,10 @@ def _null(type_name: str) -> Column:
 def batch_filename_fields(file_name: Column, enabled: bool = True) -> dict[str, Column]:
     """Batch index, size, version and report date (YY-MM-DD text) of an EMIR file name."""
     if not enabled:
-        return {
-            "batch_index": _null("string"),
-            "batch_size": _null("string"),
-            "file_version": _null("string"),
-            "esma_date_str": _null("string"),
-        }
-    batch = _match(file_name, BATCH_PATTERN)
-    stamp = _match(file_name, ESMA_DATE_PATTERN)
-    return {
-        "batch_index": F.substring(batch, 1, 3),
-        "batch_size": F.substring(batch, 4, 3),
-        "file_version": F.substring(batch, 8, 1),
-        "esma_date_str": F.concat(
-            F.substring(stamp, 2, 2), F.lit("-"), F.substring(stamp, 4, 2), F.lit("-"), F.substring(stamp, 6, 2)
-        ),
-    }
+        return {name: _null("string") for name in (*BATCH_PARTS, "esma_date_str")}
+    fields = {name: _match(file_name, BATCH_PATTERN, group) for group, name in enumerate(BATCH_PARTS, 1)}
+    year, month, day = (_match(file_name, REPORT_DAY_PATTERN, group) for group in (1, 2, 3))
+    return fields | {"esma_date_str": F.concat(year, F.lit("-"), month, F.lit("-"), day)}
 
 
 def to_int(text: Column) -> Column:

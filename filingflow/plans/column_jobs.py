@@ -24,6 +24,7 @@ from ..functions.filenames import (
     mifir_reporting_date as mifir_date,
     to_int,
 )
+from ..session import cut_lineage
 from ..sources.rows import file_name_of
 from ..sources.tables import landing_listing, read_table
 from . import bronze, emir, emir_columns, inputs, mifir, mifir_columns
@@ -122,24 +123,27 @@ def typed_null_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def explode_children(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per beneficiary of each good EMIR row, with its position."""
-    rows = inputs.parsed_rows(spark, source_dir, "EMIR").filter(path_root("row").isNotNull())
     r = path_root("row")
-    return rows.select(
+    rows = inputs.parsed_rows(spark, source_dir, "EMIR").select(
         "file_path",
         "row_no",
         at(r, f"{TX}.TxId.UnqTxIdr").alias("trade_id"),
-        F.inline(emir.beneficiaries(r)),
-    ).select("file_path", "row_no", "trade_id", "sequence_no", "beneficiary_lei")
+        F.when(r.isNotNull(), emir.beneficiaries(r)).alias("children"),
+    )
+    return cut_lineage(rows).select("file_path", "row_no", "trade_id", F.inline("children")).select("file_path", "row_no", "trade_id", "sequence_no", "beneficiary_lei")
 
 
 def union_tagged(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buyer and seller account owners of good new transactions, tagged by side."""
-    rows = inputs.parsed_rows(spark, source_dir, "MIFIR")
     r = path_root("row")
     entries = F.filter(mifir.party_entries(r), lambda e: e.getField("party_role") == "ACCT_OWNR")
+    rows = inputs.parsed_rows(spark, source_dir, "MIFIR").select(
+        "file_path", "row_no", at(r, "New.TxId").alias("transaction_id"), entries.alias("entries")
+    )
     return (
-        rows.filter(r.isNotNull() & at(r, "New.TxId").isNotNull())
-        .select("file_path", "row_no", at(r, "New.TxId").alias("transaction_id"), F.inline(entries))
+        cut_lineage(rows)
+        .filter(F.col("transaction_id").isNotNull())
+        .select("file_path", "row_no", "transaction_id", F.inline("entries"))
         .select("file_path", "row_no", "transaction_id", "side", "sequence_no", "party_lei", "party_mic")
     )
 

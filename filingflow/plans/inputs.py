@@ -54,19 +54,25 @@ def layout(regime: str) -> Layout:
 
 
 def parsed_rows(spark: SparkSession, source_dir: str, regime: str, validate: bool = False) -> DataFrame:
-    """Every row of a regime with its typed payload and verdicts (see ``parse_rows``)."""
+    """Every row of a regime with its typed payload and verdicts (see ``parse_rows``).
+
+    Nothing is stored.  A job that filters or explodes parsed values selects the few
+    columns it needs first and passes them through ``cut_lineage``, because the
+    optimizer would otherwise run the parser again for the filter.
+    """
     rows = spread(row_table(spark, source_dir, regime))
-    return cut_lineage(parse_rows(spark, rows, "xml", layout(regime), validate=validate))
+    return parse_rows(spark, rows, "xml", layout(regime), validate=validate)
 
 
-def raw(spark: SparkSession, source_dir: str, regime: str, validate: bool | None = None) -> DataFrame:
-    """The regime's raw table computed from the landed tables."""
+def raw(
+    spark: SparkSession, source_dir: str, regime: str, validate: bool | None = None, saved: bool = False
+) -> DataFrame:
+    """The regime's raw table computed from the landed tables; ``saved`` stores it for jobs that filter it."""
     if validate is None:
         validate = settings_for(spark, source_dir, regime).enable_xsd_validation
     rows = spread(row_table(spark, source_dir, regime))
-    return cut_lineage(
-        bronze.raw_rows(spark, rows, landing_listing(spark, source_dir), layout(regime), validate=validate)
-    )
+    table = bronze.raw_rows(spark, rows, landing_listing(spark, source_dir), layout(regime), validate=validate)
+    return cut_lineage(table) if saved else table
 
 
 def headers(spark: SparkSession, source_dir: str, regime: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import at, path_root
 from ..functions.filenames import to_int, utc_timestamp
 from ..sources.rows import file_name_of
+from ..session import cut_lineage
 from ..sources.tables import landing_listing, row_table
 from . import emir_columns, inputs, lifecycle, mifir, mifir_columns, reports
 
@@ -34,7 +35,7 @@ def record_count_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _validated_emir(spark: SparkSession, source_dir: str) -> DataFrame:
     validate = inputs.settings_for(spark, source_dir, "EMIR").enable_xsd_validation
-    return inputs.parsed_rows(spark, source_dir, "EMIR", validate=validate).select("file_path", "corrupt")
+    return cut_lineage(inputs.parsed_rows(spark, source_dir, "EMIR", validate=validate).select("file_path", "corrupt"))
 
 
 def files_with_failures(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,13 +101,13 @@ def new_and_cancelled_per_file(spark: SparkSession, source_dir: str) -> DataFram
 
 def trade_latest_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest reported state of every EMIR trade id, with its number of reports."""
-    return lifecycle.trade_latest_state(inputs.raw(spark, source_dir, "EMIR", validate=False))
+    return lifecycle.trade_latest_state(inputs.raw(spark, source_dir, "EMIR", validate=False, saved=True))
 
 
 def cancelled_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """MiFIR transaction ids with both new and cancellation rows, and when each was first filed."""
     regex = inputs.settings_for(spark, source_dir, "MIFIR").enable_filename_regex
-    raw = inputs.raw(spark, source_dir, "MIFIR", validate=False)
+    raw = inputs.raw(spark, source_dir, "MIFIR", validate=False, saved=True)
     dated = raw.withColumn(
         "reporting_date", mifir.reporting_date(F.col("file_name"), F.col("_file_modification_time"), regex)
     )
@@ -115,4 +116,4 @@ def cancelled_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_trade_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per EMIR reporting counterparty: reports, reports filed more than a week late, worst lateness."""
-    return lifecycle.late_trade_reports(inputs.raw(spark, source_dir, "EMIR", validate=False))
+    return lifecycle.late_trade_reports(inputs.raw(spark, source_dir, "EMIR", validate=False, saved=True))

@@ -71,12 +71,12 @@ def emir_trade(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def emir_trade_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
     """The six EMIR schedule arrays of good rows in one child table."""
-    return emir.trade_schedule(inputs.raw(spark, source_dir, "EMIR", validate=False))
+    return emir.trade_schedule(inputs.raw(spark, source_dir, "EMIR", validate=False, saved=True))
 
 
 def emir_trade_beneficiary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per beneficiary of each good EMIR row."""
-    return emir.trade_beneficiary(inputs.raw(spark, source_dir, "EMIR", validate=False))
+    return emir.trade_beneficiary(inputs.raw(spark, source_dir, "EMIR", validate=False, saved=True))
 
 
 def emir_submission_file(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -134,7 +134,7 @@ def mifir_transaction(spark: SparkSession, source_dir: str) -> DataFrame:
 def mifir_transaction_party(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per buyer and seller account owner and decision maker of good new transactions."""
     regex = inputs.settings_for(spark, source_dir, "MIFIR").enable_filename_regex
-    return mifir.transaction_party(inputs.raw(spark, source_dir, "MIFIR", validate=False), regex)
+    return mifir.transaction_party(inputs.raw(spark, source_dir, "MIFIR", validate=False, saved=True), regex)
 
 
 def mifir_submission_file(spark: SparkSession, source_dir: str) -> DataFrame:

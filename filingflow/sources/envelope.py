@@ -16,15 +16,18 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from .rows import CORRUPT, strip_namespaces
 
-# Start, end and empty-element tags (declarations, comments and CDATA excluded).
+# Start, end and empty-element tags.
 _TAG = r"""<(?:/[A-Za-z_][\w.:\-]*\s*|[A-Za-z_][\w.:\-]*(?:\s+[^<>"']*(?:"[^"]*"|'[^']*'))*\s*/?)>"""
 _NAME = r"^</?([A-Za-z_][\w.:\-]*)"
-_EMPTY_ELEMENT = r"<([A-Za-z_][\w.\-]*)(\s[^<>]*)?(/>|>\s*</\1>)"
+# Comments and CDATA sections can hold text that looks like tags.
+_NO_MARKUP = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"
+# An element without content; one with attributes says something and stays.
+_EMPTY_ELEMENT = r"<([A-Za-z_][\w.\-]*)\s*(/>|>\s*</\1\s*>)"
 
 
 def open_elements(text: Column) -> Column:
     """Names of the elements still open at the end of ``text``, outermost first."""
-    tags = F.regexp_extract_all(text, F.lit(_TAG), 0)
+    tags = F.regexp_extract_all(F.regexp_replace(text, _NO_MARKUP, ""), F.lit(_TAG), 0)
 
     def step(stack, tag):
         name = F.regexp_extract(tag, _NAME, 1)
@@ -65,12 +68,14 @@ def parse_envelope(header: Column, layout: StructType) -> Column:
     return F.when(ok, parsed.dropFields(CORRUPT))
 
 
-def prune_empty_elements(text: Column, passes: int = 3) -> Column:
-    """Remove elements with no content; repeated so emptied parents go too."""
-    out = text
-    for _ in range(passes):
-        out = F.regexp_replace(out, _EMPTY_ELEMENT, "")
-    return out
+def prune_empty_elements(text: Column) -> Column:
+    """Remove elements with no content, and then the parents that this empties, at any depth.
+
+    Each pass removes the innermost ones.  A text cannot nest deeper than it has end
+    tags, which bounds the passes.
+    """
+    passes = F.sequence(F.lit(0), F.regexp_count(text, F.lit("</")))
+    return F.aggregate(passes, text, lambda left, _: F.regexp_replace(left, _EMPTY_ELEMENT, ""))
 
 
 def clean_envelope(header: Column, layout: StructType) -> Column:

@@ -17,9 +17,11 @@ parse succeeded, so rule breaches stay visible in the flattened tables.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, StringType, StructField, StructType
 
 from ..layouts import Layout
 from ..layouts.xsd import row_xsd, xsd_file_name
@@ -38,6 +40,30 @@ def strip_namespaces(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, _XMLNS, ""), _PREFIX, "<$1")
 
 
+def _leaf_names(layout: DataType, name: str = "") -> Iterator[tuple[str, bool]]:
+    """(element name, is decimal) of every leaf of a layout."""
+    if isinstance(layout, ArrayType):
+        yield from _leaf_names(layout.elementType, name)
+    elif isinstance(layout, StructType):
+        for field in layout.fields:
+            yield from _leaf_names(field.dataType, name if field.name == "_VALUE" else field.name)
+    else:
+        yield name, isinstance(layout, DecimalType)
+
+
+def loosely_read(text: Column, layout: StructType, row_tag: str) -> Column:
+    """True for text that ``from_xml`` accepts although it is no row element with plain decimals.
+
+    Spark drops commas from decimals, so ``1,50`` would become 150, and it stops at
+    the end of the first element, whatever follows.
+    """
+    leaves = set(_leaf_names(layout))
+    decimals = sorted(name for name, decimal in leaves if decimal and (name, False) not in leaves)
+    comma = text.rlike(rf"<({'|'.join(decimals)})(\s[^<>]*)?>[^<>]*,[^<>]*</") if decimals else F.lit(False)
+    ends = text.rlike(rf"(</{row_tag}\s*>|/>)(\s|<!--[\s\S]*?-->)*$")
+    return comma | ~ends | text.rlike(rf"</{row_tag}\s*>[^<]*<{row_tag}[\s/>]")
+
+
 def _options(**extra: str) -> dict[str, str]:
     return {
         "mode": "PERMISSIVE",
@@ -93,6 +119,9 @@ def parse_rows(
     ``rule_failed`` is False when ``validate`` is off.
     """
     payload, failed = typed_parse(F.col(text_col), layout.row)
+    if layout.row.fields:
+        failed = failed | loosely_read(strip_namespaces(F.col(text_col)), layout.row, layout.row_tag)
+        payload = F.when(~failed, payload)
     out = rows.withColumns({payload_col: payload, "parse_failed": failed})
     if validate:
         out = out.withColumn("rule_failed", rule_check(spark, F.col(text_col), layout))

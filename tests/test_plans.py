@@ -23,8 +23,10 @@ def test_per_key_reductions_are_partial_before_the_shuffle(spark, small_dir):
     assert "partial_count" in plan
 
 
-def test_silver_tables_do_not_shuffle(spark, small_dir):
-    for job in (silver_jobs.emir_trade, silver_jobs.emir_trade_schedule, silver_jobs.mifir_transaction_party):
+def test_wide_tables_store_and_shuffle_no_rows(spark, small_dir):
+    for job in (silver_jobs.emir_trade, silver_jobs.emir_trade_fx, silver_jobs.mifir_transaction):
         plan = _plan(job(spark, small_dir))
-        assert "Exchange" not in plan, job.__name__
+        assert "ExistingRDD" not in plan, job.__name__
         assert "Union" not in plan, job.__name__
+        # Only the file listing is shuffled, to drop its repeated rows.
+        assert plan.count("Exchange hashpartitioning") <= 1, job.__name__
