@@ -28,7 +28,7 @@ INPUTS = len(CHARACTERS) + 2
 HIDDEN = 8
 # The model learns from a random sample of this many labelled documents, of which
 # at most so many windows each, evenly spread over the text, are gathered.
-SAMPLE_DOCUMENTS = 4000
+SAMPLE_DOCUMENTS = 3000
 SAMPLE_WINDOWS = 16
 TRAINED_WINDOWS = 6000
 PASSES = 4
