@@ -64,7 +64,7 @@ BATCH_BYTES = 4_000_000
 
 def pack_record(record: bytes) -> bytes:
     """One gzip member that tells its own length."""
-    packer = zlib.compressobj(6, zlib.DEFLATED, -15)
+    packer = zlib.compressobj(3, zlib.DEFLATED, -15)
     packed = packer.compress(record) + packer.flush()
     size = PREFIX + len(packed) + TRAILER.size
     extra = EXTRA.pack(EXTRA.size - 2, b"sl", 8, size, len(record) & 0xFFFFFFFF)
