@@ -17,10 +17,13 @@ from tokenizers.pre_tokenizers import ByteLevel
 from filingflow.llm.pretokens import PieceEncoder
 from filingflow.llm.tables import read_table, with_column
 from filingflow.llm.words import ranges, text_slices
+from filingflow.llm.workers import held
 from filingflow.session import ship_library
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 NEVER = np.int64(2**62)
+# Texts encoded together: a larger slice has fewer distinct pieces to look up.
+ENCODED_BYTES = 1_000_000
 
 
 def default_vocabulary() -> str:
@@ -134,16 +137,21 @@ def _apart(chosen: np.ndarray) -> np.ndarray:
     return kept
 
 
-_TABLES: dict[int, tuple[MergeTable, PieceEncoder]] = {}
+class Codec:
+    """A vocabulary's merge table, and its encoder from the first text that is encoded."""
+
+    def __init__(self, vocabulary: str):
+        self.vocabulary = vocabulary
+        self.table = MergeTable(vocabulary)
+
+    @cached_property
+    def encoder(self) -> PieceEncoder:
+        return PieceEncoder(Tokenizer.from_str(self.vocabulary), self.table.encode)
 
 
-def _tools(vocabulary: str) -> tuple[MergeTable, PieceEncoder]:
-    """The merge table and encoder of a vocabulary, made once per Python worker."""
-    key = hash(vocabulary)
-    if key not in _TABLES:
-        table = MergeTable(vocabulary)
-        _TABLES[key] = table, PieceEncoder(Tokenizer.from_str(vocabulary), table.encode)
-    return _TABLES[key]
+def _codec(vocabulary: str) -> Codec:
+    """The codec of a vocabulary, made once per Python worker."""
+    return held(f"vocabulary {hash(vocabulary)}", lambda: Codec(vocabulary))
 
 
 def encode_texts(documents: DataFrame, vocabulary_file: str) -> DataFrame:
@@ -159,10 +167,10 @@ def encode_texts(documents: DataFrame, vocabulary_file: str) -> DataFrame:
     others = [c for c in rows.columns if c != "text"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, encoder = _tools(vocabulary.value)
+        encoder = _codec(vocabulary.value).encoder
         for batch in batches:
             texts = batch.column("text")
-            for row, end, _, _ in text_slices(texts):
+            for row, end, _, _ in text_slices(texts, ENCODED_BYTES):
                 ids, bounds = encoder(texts.slice(row, end - row).fill_null("").to_pylist())
                 spelled, at = ids.astype("<u4").tobytes(), (bounds * 4).tolist()
                 coded = pa.array([spelled[a:b] for a, b in zip(at, at[1:], strict=False)], pa.binary())
@@ -180,7 +188,7 @@ def decode_ids(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
     names = [*rows.columns, "text"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, _ = _tools(vocabulary.value)
+        table = _codec(vocabulary.value).table
         for batch in batches:
             for row in range(0, len(batch), 500):
                 part = batch.slice(row, 500)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from filingflow.llm.tables import read_table, with_column
 from filingflow.llm.words import FOLDED, Words, split_words, text_slices, without_words
+from filingflow.llm.workers import held
 from filingflow.session import ship_library
 
 WINDOW = 10
@@ -68,15 +69,9 @@ class WindowAutomaton:
         return np.cumsum(hit[:-1]) > 0, items
 
 
-_BUILT: dict[str, WindowAutomaton] = {}
-
-
 def _automaton(name: str, block: Broadcast, window: int) -> WindowAutomaton:
     """The automaton of a block, built once per Python worker; only the last one is kept."""
-    if name not in _BUILT:
-        _BUILT.clear()
-        _BUILT[name] = WindowAutomaton(block.value, window)
-    return _BUILT[name]
+    return held(name, lambda: WindowAutomaton(block.value, window))
 
 
 def find_benchmark_passages(

@@ -23,11 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from filingflow.llm.byte_bpe import default_vocabulary, read_text_file
+from filingflow.llm.byte_bpe import ENCODED_BYTES, default_vocabulary, read_text_file
 from filingflow.llm.files import file_system
 from filingflow.llm.pretokens import PieceEncoder
 from filingflow.llm.tables import new_folder, read_table
 from filingflow.llm.words import text_slices
+from filingflow.llm.workers import held
 from filingflow.session import ship_library
 
 IDS_MAGIC, TABLE_MAGIC, END_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
@@ -95,20 +96,14 @@ def read_token_file(stream, wanted: Collection[int | None] | None = None) -> Ite
         yield doc_id, int(start[i]), np.frombuffer(content, "<u4")
 
 
-_ENCODERS: dict[int, PieceEncoder] = {}
-
-
 def _encoder(vocabulary: str) -> PieceEncoder:
-    """The tokenizers library behind a memory of pieces, made once per Python worker."""
-    key = hash(vocabulary)
-    if key not in _ENCODERS:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(vocabulary)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        encode = lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        _ENCODERS[key] = PieceEncoder(tokenizer, encode)
-    return _ENCODERS[key]
+    """The tokenizers library behind a memory of pieces."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    encode = lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    return PieceEncoder(tokenizer, encode)
 
 
 def write_token_files(documents: DataFrame, folder: str, vocabulary_file: str, end_id: int) -> list[tuple[str, int]]:
@@ -123,10 +118,12 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary_file: str, e
     vocabulary = documents.sparkSession.sparkContext.broadcast(read_text_file(vocabulary_file))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer, path = _encoder(vocabulary.value), None, ""
+        text = vocabulary.value
+        encoder = held(f"token files {hash(text)}", lambda: _encoder(text))
+        writer, path = None, ""
         for batch in batches:
             doc_ids, texts = batch.column("doc_id").to_pylist(), batch.column("text")
-            for row, end, _, _ in text_slices(texts):
+            for row, end, _, _ in text_slices(texts, ENCODED_BYTES):
                 ids, bounds = encoder(texts.slice(row, end - row).fill_null("").to_pylist())
                 for i in range(end - row):
                     if writer is None:

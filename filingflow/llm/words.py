@@ -23,7 +23,7 @@ _SECOND_INVERSE = pow(SECOND_BASE, -1, 2**64)
 
 # Texts are handled in slices of about this many bytes, which bounds the size of
 # the temporary arrays; a longer text is a slice of its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 
 def _table(in_word, fold_case: bool) -> np.ndarray:
@@ -131,6 +131,8 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple
         end = min(max(end, row + 1), len(texts))
         yield row, end, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
+    # Workers wait for their next task with what earlier batches took.
+    pa.default_memory_pool().release_unused()
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
