@@ -227,6 +227,21 @@ def _weights(features: list[tuple[np.ndarray, np.ndarray]], uses: np.ndarray, wi
     return np.clip(rate[1] - rate[0], -4, 4).astype(np.float32)
 
 
+def _words_of_all(texts: pa.Array) -> Words:
+    """The words of all texts together, found slice by slice to keep temporary arrays small."""
+    parts = [split_words(data, offsets, FOLDED) for _, _, data, offsets in text_slices(texts)]
+    letters = np.cumsum([0, *(len(p.data) for p in parts)])
+    words = np.cumsum([0, *(len(p.hashes) for p in parts)])
+    return Words(
+        np.concatenate([p.data for p in parts]),
+        np.concatenate([*(p.offsets[:-1] + n for p, n in zip(parts, letters, strict=False)), letters[-1:]]),
+        np.concatenate([p.hashes for p in parts]),
+        np.concatenate([p.starts + n for p, n in zip(parts, letters, strict=False)]),
+        np.concatenate([p.ends + n for p, n in zip(parts, letters, strict=False)]),
+        np.concatenate([*(p.first[:-1] + n for p, n in zip(parts, words, strict=False)), words[-1:]]),
+    )
+
+
 def fit(texts: list[str], documents: np.ndarray, toxic: np.ndarray) -> Model:
     """Learn from windows of labelled documents; rows of one document stand together.
 
@@ -236,14 +251,12 @@ def fit(texts: list[str], documents: np.ndarray, toxic: np.ndarray) -> Model:
     base_rate = float(toxic.mean()) if len(toxic) else 0.0
     if not 0 < base_rate < 1:
         return Model(np.zeros(1), None, np.zeros(4), base_rate)
-    slices = [(data, offsets) for _, _, data, offsets in text_slices(pa.array(texts), 1 << 62)]
-    words = split_words(*slices[0], FOLDED)
+    words = _words_of_all(pa.array(texts, pa.large_string()))
     counts = words.counts()
     window = np.repeat(np.arange(len(counts)), counts)
     _, first, of = np.unique(words.hashes, return_index=True, return_inverse=True)
     features = word_features(words, first)
-    pairs = np.unique(window * len(first) + of)
-    at_window, word = np.divmod(pairs, len(first))
+    at_window, word = np.divmod(np.unique(window * len(first) + of), len(first))
     half = documents % 2
     uses, windows = np.zeros((2, 2, len(first))), np.zeros((2, 2))
     for side in (0, 1):
@@ -251,6 +264,7 @@ def fit(texts: list[str], documents: np.ndarray, toxic: np.ndarray) -> Model:
             chosen = (half == side) & (toxic == label)
             uses[side, label] = np.bincount(word[chosen[at_window]], minlength=len(first))
             windows[side, label] = chosen.sum()
+    del at_window, word
     inputs = np.zeros((len(words.hashes), INPUTS), np.float32)
     for side in (0, 1):
         other = half[window] != side
@@ -261,7 +275,11 @@ def fit(texts: list[str], documents: np.ndarray, toxic: np.ndarray) -> Model:
     some = np.random.default_rng(5).permutation(np.flatnonzero(counts))[:TRAINED_WINDOWS]
     network.train(inputs[at[:, some]], mask[:, some], toxic[some].astype(np.float32))
     worded = np.flatnonzero(counts)
-    logits = np.concatenate([network.score(inputs, at[:, w], mask[:, w]) for w in np.array_split(worded, len(worded) // 1024 + 1)])
+    logits = []
+    for part in np.array_split(worded, len(worded) // 1024 + 1):
+        rows = inputs[at[:, part].ravel()]
+        logits.append(network.score(rows, np.arange(len(rows)).reshape(WINDOW, -1), mask[:, part]))
+    logits = np.concatenate(logits)
     begins = np.flatnonzero(np.concatenate([[True], np.diff(documents[worded]) != 0]))
     combine = _logistic(document_features(logits, documents[worded]), toxic[worded][begins])
     return Model(table, network, combine, float(toxic[worded][begins].mean()))
