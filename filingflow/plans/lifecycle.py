@@ -14,11 +14,12 @@ window sort and no pairing of rows within a key is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import at, path_root
 from ..functions.filenames import emir_row_reporting_date
+from ..session import cut_lineage
 from . import emir_columns as C
 from . import mifir_columns as M
 
@@ -33,7 +34,7 @@ def trade_latest_state(raw: DataFrame) -> DataFrame:
     """
     r = path_root("row")
     t = C.TX
-    states = raw.filter(r.isNotNull()).select(
+    states = raw.select(
         at(r, f"{t}.TxId.UnqTxIdr").alias("trade_id"),
         F.struct(
             at(r, "CtrPtySpcfcData.RptgTmStmp").alias("reporting_ts"),
@@ -56,8 +57,8 @@ def trade_latest_state(raw: DataFrame) -> DataFrame:
             at(r, "CtrPtySpcfcData.Valtn.CtrctVal.Amt._Ccy").alias("contract_value_ccy"),
             at(r, "CtrPtySpcfcData.Valtn.CtrctVal.Sgn").alias("contract_value_sign"),
         ).alias("state"),
-    ).filter(F.col("trade_id").isNotNull())
-    latest = states.groupBy("trade_id").agg(
+    )
+    latest = cut_lineage(states).filter(F.col("trade_id").isNotNull()).groupBy("trade_id").agg(
         F.max_by("state", "order").alias("state"),
         F.count(F.lit(1)).alias("reports"),
     )
@@ -67,37 +68,30 @@ def trade_latest_state(raw: DataFrame) -> DataFrame:
 def cancelled_transactions(raw: DataFrame) -> DataFrame:
     """One row per MiFIR transaction id that has both new and cancellation rows.
 
-    Each side is first reduced to one row per id (row count, first file by
-    path, earliest reporting date), then the two are joined one to one.
+    Both sides are counted in one pass over the rows of each id: row count, first
+    file by path, earliest reporting date.
     """
     r = path_root("row")
-    rows = raw.filter(r.isNotNull()).select(
-        M.action_type(r).alias("action_type"),
-        M.transaction_id(r).alias("transaction_id"),
-        "file_path",
-        "reporting_date",
-    )
-
-    def side(action: str, prefix: str) -> DataFrame:
-        return (
-            rows.filter((F.col("action_type") == action) & F.col("transaction_id").isNotNull())
-            .groupBy("transaction_id")
-            .agg(
-                F.count(F.lit(1)).alias(f"{prefix}_reports"),
-                F.min("file_path").alias(f"first_{prefix}_file"),
-                F.min("reporting_date").alias(f"first_{prefix}_date"),
-            )
+    rows = cut_lineage(
+        raw.select(
+            M.action_type(r).alias("action_type"),
+            M.transaction_id(r).alias("transaction_id"),
+            "file_path",
+            "reporting_date",
         )
+    )
 
-    return side("NEW", "new").join(side("CXL", "cancel"), "transaction_id", "inner").select(
-        "transaction_id",
-        "new_reports",
-        "first_new_file",
-        "first_new_date",
-        "cancel_reports",
-        "first_cancel_file",
-        "first_cancel_date",
-        F.datediff("first_cancel_date", "first_new_date").alias("days_to_cancel"),
+    def side(action: str, prefix: str) -> list[Column]:
+        chosen = F.col("action_type") == action
+        return [
+            F.count(F.when(chosen, 1)).alias(f"{prefix}_reports"),
+            F.min(F.when(chosen, F.col("file_path"))).alias(f"first_{prefix}_file"),
+            F.min(F.when(chosen, F.col("reporting_date"))).alias(f"first_{prefix}_date"),
+        ]
+
+    both = rows.filter(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(*side("NEW", "new"), *side("CXL", "cancel"))
+    return both.filter("new_reports > 0 and cancel_reports > 0").withColumn(
+        "days_to_cancel", F.datediff("first_cancel_date", "first_new_date")
     )
 
 
@@ -113,10 +107,12 @@ def late_trade_reports(raw: DataFrame, days: int = 7) -> DataFrame:
     r = path_root("row")
     reported = at(r, "CtrPtySpcfcData.RptgTmStmp")
     lateness = (F.unix_seconds(F.col("_file_modification_time")) - F.unix_seconds(reported)) / 86400.0
-    rows = raw.filter(r.isNotNull() & reported.isNotNull() & F.col("_file_modification_time").isNotNull()).select(
-        at(r, "CtrPtySpcfcData.CtrPty.RptgCtrPty.Id.Lgl.Id.LEI").alias("reporter_lei"),
-        lateness.alias("days_late"),
-    )
+    rows = cut_lineage(
+        raw.select(
+            at(r, "CtrPtySpcfcData.CtrPty.RptgCtrPty.Id.Lgl.Id.LEI").alias("reporter_lei"),
+            lateness.alias("days_late"),
+        )
+    ).filter("days_late is not null")
     late = F.col("days_late") > F.lit(days)
     return rows.groupBy("reporter_lei").agg(
         F.count(F.lit(1)).alias("reports"),

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import at, path_root
 from ..functions.filenames import to_int, utc_timestamp
+from ..operators import path_profile
 from ..sources.rows import file_name_of
 from ..session import cut_lineage
-from ..sources.tables import landing_listing, row_table
-from . import emir_columns, inputs, lifecycle, mifir, mifir_columns, reports
+from ..sources.tables import landing_listing, row_table, spread
+from . import emir_columns, inputs, lifecycle, mifir, mifir_columns, positions, reports
 
 
 # Expected result of records_per_file as DuckDB SQL; tests compare the job with it.
@@ -101,13 +102,13 @@ def new_and_cancelled_per_file(spark: SparkSession, source_dir: str) -> DataFram
 
 def trade_latest_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest reported state of every EMIR trade id, with its number of reports."""
-    return lifecycle.trade_latest_state(inputs.raw(spark, source_dir, "EMIR", validate=False, saved=True))
+    return lifecycle.trade_latest_state(inputs.raw(spark, source_dir, "EMIR", validate=False))
 
 
 def cancelled_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """MiFIR transaction ids with both new and cancellation rows, and when each was first filed."""
     regex = inputs.settings_for(spark, source_dir, "MIFIR").enable_filename_regex
-    raw = inputs.raw(spark, source_dir, "MIFIR", validate=False, saved=True)
+    raw = inputs.raw(spark, source_dir, "MIFIR", validate=False)
     dated = raw.withColumn(
         "reporting_date", mifir.reporting_date(F.col("file_name"), F.col("_file_modification_time"), regex)
     )
@@ -116,4 +117,23 @@ def cancelled_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_trade_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per EMIR reporting counterparty: reports, reports filed more than a week late, worst lateness."""
-    return lifecycle.late_trade_reports(inputs.raw(spark, source_dir, "EMIR", validate=False, saved=True))
+    return lifecycle.late_trade_reports(inputs.raw(spark, source_dir, "EMIR", validate=False))
+
+
+def open_positions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Notional and contract value of every open EMIR trade, by reporter, asset class and currency."""
+    return positions.open_positions(inputs.raw(spark, source_dir, "EMIR", validate=False))
+
+
+def instrument_daily_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily MiFIR transactions, units and turnover per instrument, venue and currency, without cancelled ones."""
+    return positions.instrument_daily_turnover(inputs.raw(spark, source_dir, "MIFIR", validate=False))
+
+
+def element_path_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often the rows of each regime use each element and attribute."""
+    emir, mifir_rows = (
+        path_profile.path_profile(spread(row_table(spark, source_dir, regime)), "xml").select(F.lit(regime).alias("regime"), "*")
+        for regime in ("EMIR", "MIFIR")
+    )
+    return emir.unionByName(mifir_rows)
