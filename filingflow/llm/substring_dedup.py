@@ -157,7 +157,9 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW, anchor: int = A
     settled = distinct.select("segment", "copies").join(single, "segment", "left").select(
         "segment", F.when(F.col("copies") > 1, F.lit(-1).cast("long")).otherwise(F.col("places")).alias("places")
     )
-    return candidates.join(settled.where("places is not null"), "segment").select("key", "number", "places")
+    # Stored like the anchors, so that the copies of a very common segment are split over tasks too.
+    repeated = stored(settled.where("places is not null"), "segments")
+    return candidates.join(repeated, "segment").select("key", "number", "places")
 
 
 FOUND = "n_words:bigint,n_removed:bigint,text:string"
