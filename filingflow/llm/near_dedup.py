@@ -30,6 +30,8 @@ PER_SKETCH = 3
 # picked at random, anew in each bucket.  Pairs that only share boilerplate meet in
 # few buckets, similar ones in about half of theirs, so they also meet by themselves.
 RANDOM_LEADERS = 3
+# Members that the leaders leave apart are compared in cells of at most about twice as many texts.
+BLOCK = 200
 
 
 def shingles(words: Words, length: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -164,14 +166,74 @@ def _shingle_lists(texts: pa.Array) -> list[np.ndarray]:
     return found
 
 
+def joined_components(texts: list[np.ndarray], components: np.ndarray, least: float = SIMILARITY) -> list[tuple[int, int]]:
+    """Pairs of places of similar texts that join all components with similar texts.
+
+    ``texts`` are labelled shingles.  The shingles that two texts share are counted
+    for all pairs by an index; only pairs with enough of them are aligned.
+    """
+    sizes = np.array([len(t) for t in texts])
+    _, shingle, shared_by = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+    owners = np.repeat(np.arange(len(texts)), sizes)[np.argsort(shingle, kind="stable")]
+    begins = np.cumsum(shared_by) - shared_by
+    root = np.unique(components, return_inverse=True)[1]
+    needed = least * (sizes[:, None] + sizes) / (1 + least)
+    found = []
+    for a, of in enumerate(np.split(shingle, np.cumsum(sizes)[:-1])):
+        of = of[shared_by[of] > 1]
+        shared = np.bincount(owners[ranges(begins[of], shared_by[of])], minlength=len(texts))
+        shared[: a + 1] = 0
+        for b in np.flatnonzero((shared >= needed[a]) & (root != root[a])).tolist():
+            if root[a] != root[b] and aligned_similarity(texts[a], texts[b], least) >= least:
+                root[root == root[b]] = root[a]
+                found.append((a, b))
+    return found
+
+
+def _links_across(members: DataFrame, spelled: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between components with similar texts in one bucket.
+
+    ``members`` has (bucket, key, component).  Only pairs of different components are
+    of interest, so the texts outside a bucket's largest component are compared with
+    all of its texts.  Both sides are dealt into blocks, and each pair of blocks is a
+    cell that one task compares.
+    """
+    largest = (
+        members.groupBy("bucket", "component")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("bucket")
+        .agg(F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("largest"))
+        .where("largest.n < size")
+    )
+    rows, columns = F.ceil((F.col("size") - F.col("largest.n")) / BLOCK), F.ceil(F.col("size") / BLOCK)
+    row, column = F.pmod(F.xxhash64("key"), rows), F.pmod(F.xxhash64("key"), columns)
+    cell = lambda i, j: F.struct(i.cast("long").alias("row"), j.cast("long").alias("column"))
+    in_column = F.transform(F.sequence(F.lit(0).cast("long"), rows - 1), lambda i: cell(i, column))
+    in_row = F.transform(F.sequence(F.lit(0).cast("long"), columns - 1), lambda j: cell(row, j))
+    cells = F.when(F.col("component") == F.col("largest.component"), in_column).otherwise(F.array_union(in_column, in_row))
+    dealt = members.join(largest, "bucket").select("bucket", F.explode(cells).alias("cell"), "key", "component")
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        numbers: dict[str, int] = {}
+        components = np.array([numbers.setdefault(repr(c), len(numbers)) for c in table.column("component").to_pylist()])
+        texts = [t for chunk in table.column("text").chunks for t in _shingle_lists(chunk)]
+        found = np.array(joined_components(texts, components, similarity), np.int64).reshape(-1, 2)
+        return pa.table({side: table.column("component").take(pa.array(found[:, k])) for k, side in enumerate("ab")})
+
+    schema = dealt.select(F.col("component").alias("a"), F.col("component").alias("b")).schema
+    return dealt.join(spelled, "key").select("bucket", "cell", "component", "text").groupBy("bucket", "cell").applyInArrow(compare, schema)
+
+
 def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(key, group) of every text with words; ``group`` is the smallest key of its near-duplicates.
 
     ``documents`` has a ``key`` for each row and its ``text``.  Equal word sequences
     are one text from the start.  Two texts are linked if an alignment keeps at least
     ``similarity`` of their shingles, and groups are the components of these links.
-    A bucket is never expanded into all pairs: its members are compared with a few
-    leaders, so the work grows with the number of texts, whatever a bucket's size.
+    The members of a bucket are first compared with a few leaders.  That joins most
+    near-duplicates; pairs that it leaves in different components are then compared
+    inside the tasks, which return only the links.
     """
     rows = stored(_sketch_rows(documents), "sketches")
     texts = rows.groupBy("copy").agg(F.min(F.struct("key", "sketches")).alias("first")).select("copy", "first.*")
@@ -183,7 +245,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY)
         .agg(F.count(F.lit(1)).alias("size"), F.array(F.min("key"), *picks).alias("leaders"))
         .where("size > 1")
     )
-    met = members.join(leaders, "bucket").select("key", F.explode(F.array_distinct("leaders")).alias("leader"))
+    led = members.join(leaders, "bucket")
+    met = led.select("key", F.explode(F.array_distinct("leaders")).alias("leader"))
     pairs = met.where("key <> leader").select(F.greatest("key", "leader").alias("a"), F.least("key", "leader").alias("b"))
     spelled = documents.select("key", "text").join(texts.select("key"), "key", "left_semi")
     links = _similar(
@@ -193,9 +256,15 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY)
         similarity,
     )
     groups = connected_components(links)
-    of = texts.select("copy", F.col("key").alias("node")).join(groups, "node", "left")
+    placed = texts.select("copy", "key").join(groups.withColumnRenamed("node", "key"), "key", "left")
+    placed = stored(placed.select("copy", "key", F.coalesce("component", "key").alias("component")), "components")
+    # Leaders have met every member of their bucket.
+    others = led.where(~F.array_contains("leaders", F.col("key"))).select("bucket", "key")
+    others = stored(others.join(placed.select("key", "component"), "key"), "members")
+    across = connected_components(stored(_links_across(others, spelled, similarity), "links"))
+    of = placed.join(across.select(F.col("node").alias("component"), F.col("component").alias("joined")), "component", "left")
     return rows.select("key", "copy").join(
-        of.select("copy", F.coalesce("component", "node").alias("group")), "copy"
+        of.select("copy", F.coalesce("joined", "component").alias("group")), "copy"
     ).select("key", "group").distinct()
 
 

@@ -33,6 +33,20 @@ def test_near_duplicates_form_groups(spark):
     assert sorted(-1 if r["doc_id"] is None else r["doc_id"] for r in left.collect()) == [-1, 1, 3, 7, 8, 20, 21, 22]
 
 
+def test_many_edited_copies_join_their_original(spark):
+    """Each copy is like the original, but no two copies are alike."""
+    base, draw = words(4, 300), random.Random(5)
+    rows = [(500, " ".join(base))]
+    for i in range(450):
+        edited = list(base)
+        for part in range(6):
+            edited[part * 50 + draw.randrange(5, 45)] = f"edit{i}"
+        rows.append((300 + i if i < 200 else 301 + i, " ".join(edited)))
+    marked = near_dedup.mark_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["found"]["group_id"] for r in marked} == {300}
+    assert [r["doc_id"] for r in marked if r["found"]["kept"]] == [300]
+
+
 def test_toxicity_on_held_out_documents(spark, mid_dir):
     scored = toxicity.toxicity_scores(spark, mid_dir).where("held_out")
     labels = spark.read.parquet(f"{mid_dir}/labels.parquet").select("doc_id", "toxic")
