@@ -40,15 +40,34 @@ def strip_namespaces(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, _XMLNS, ""), _PREFIX, "<$1")
 
 
-def _leaf_names(layout: DataType, name: str = "") -> Iterator[tuple[str, bool]]:
-    """(element name, is decimal) of every leaf of a layout."""
+def _leaf_names(layout: DataType, name: str, parent: str = "") -> Iterator[tuple[str, str, bool]]:
+    """(parent element, element name, is decimal) of every leaf of a layout."""
     if isinstance(layout, ArrayType):
-        yield from _leaf_names(layout.elementType, name)
+        yield from _leaf_names(layout.elementType, name, parent)
     elif isinstance(layout, StructType):
         for field in layout.fields:
-            yield from _leaf_names(field.dataType, name if field.name == "_VALUE" else field.name)
+            below = (name, parent) if field.name == "_VALUE" else (field.name, name)
+            yield from _leaf_names(field.dataType, *below)
     else:
-        yield name, isinstance(layout, DecimalType)
+        yield parent, name, isinstance(layout, DecimalType)
+
+
+def _decimal_comma(text: Column, layout: StructType, row_tag: str) -> Column:
+    """True for text with a comma in a decimal element.
+
+    A name that other leaves use too (``Qty/Unit`` and ``Term/Unit``) counts only
+    inside the parents under which it is a decimal.
+    """
+    leaves = set(_leaf_names(layout, row_tag))
+    others = {name for _, name, decimal in leaves if not decimal}
+    value = r"(\s[^<>]*)?>[^<>]*,[^<>]*</"
+    found = F.lit(False)
+    if plain := sorted({name for _, name, decimal in leaves if decimal} - others):
+        found = text.rlike(rf"<({'|'.join(plain)}){value}")
+    for name in sorted({name for _, name, decimal in leaves if decimal} & others):
+        parents = "|".join(sorted(parent for parent, n, decimal in leaves if decimal and n == name))
+        found = found | text.rlike(rf"<({parents})(\s[^<>]*)?(?<!/)>([^<]*<(?!/\1[\s>]))+?{name}{value}")
+    return found
 
 
 def loosely_read(text: Column, layout: StructType, row_tag: str) -> Column:
@@ -57,11 +76,8 @@ def loosely_read(text: Column, layout: StructType, row_tag: str) -> Column:
     Spark drops commas from decimals, so ``1,50`` would become 150, and it stops at
     the end of the first element, whatever follows.
     """
-    leaves = set(_leaf_names(layout))
-    decimals = sorted(name for name, decimal in leaves if decimal and (name, False) not in leaves)
-    comma = text.rlike(rf"<({'|'.join(decimals)})(\s[^<>]*)?>[^<>]*,[^<>]*</") if decimals else F.lit(False)
     ends = text.rlike(rf"(</{row_tag}\s*>|/>)(\s|<!--[\s\S]*?-->)*$")
-    return comma | ~ends | text.rlike(rf"</{row_tag}\s*>[^<]*<{row_tag}[\s/>]")
+    return _decimal_comma(text, layout, row_tag) | ~ends | text.rlike(rf"</{row_tag}\s*>[^<]*<{row_tag}[\s/>]")
 
 
 def _options(**extra: str) -> dict[str, str]:

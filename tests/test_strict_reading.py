@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from filingflow.functions.columns import path_root
-from filingflow.layouts import MIFIR
+from filingflow.layouts import EMIR, MIFIR
 from filingflow.sources.envelope import open_elements, prune_empty_elements
 from filingflow.sources.rows import parse_rows
 from filingflow.streaming import refresh
@@ -30,6 +30,29 @@ def test_rows_are_read_strictly(spark):
         assert found == {t: (bad, bad) for t, bad in texts.items()}
 
 
+def test_a_comma_counts_where_the_element_is_a_decimal(spark):
+    trade = "<Stat><CmonTradData>{}</CmonTradData></Stat>"
+    cases = {
+        MIFIR: {
+            "<Tx><New><Tx><Qty><Unit>{}</Unit></Qty></Tx></New></Tx>": True,
+            "<Tx><New><Tx><Qty/></Tx><Term><Unit>{}</Unit></Term></New></Tx>": False,
+        },
+        EMIR: {
+            trade.format("<TxData><Qty><Unit>{}</Unit></Qty></TxData>"): True,
+            trade.format("<TxData><TxPric><Pric><Unit>{}</Unit></Pric></TxPric></TxData>"): True,
+            trade.format("<TxData><TxPric><Pric><Othr><Ccy>EUR</Ccy><Val>{}</Val></Othr></Pric></TxPric></TxData>"): True,
+            trade.format("<TxData><Optn><StrkPric><Unit>{}</Unit></StrkPric></Optn></TxData>"): True,
+            trade.format("<TxData><Cdt><Vrsn>{}</Vrsn></Cdt></TxData>"): True,
+            trade.format("<TxData><Qty><Unit>1</Unit></Qty><MstrAgrmt><Vrsn>{}</Vrsn></MstrAgrmt></TxData>"): False,
+        },
+    }
+    for layout, texts in cases.items():
+        expected = {t.format(v): bad and v == "1,50" for t, bad in texts.items() for v in ("1.50", "1,50")}
+        rows = spark.createDataFrame([(t,) for t in expected], "xml string")
+        found = parse_rows(spark, rows, "xml", layout).select("xml", "corrupt").collect()
+        assert {r["xml"]: r["corrupt"] for r in found} == expected
+
+
 def test_empty_elements_go_at_any_depth(spark):
     text = "<A><B><C><D><E><F></F></E></D></C></B><G/><H x='1'/><I>1</I></A>"
     row = spark.createDataFrame([(text,)], "t string").select(prune_empty_elements(F.col("t"))).first()
