@@ -157,3 +157,18 @@ def test_linked_vectors(spark):
     assert len(found) == len(rows)
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == expected
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in found)
+
+
+def test_links_between_crowded_clusters():
+    """Two clusters whose vectors all have more close neighbours than a search returns."""
+    draw = np.random.default_rng(2)
+    centres = np.zeros((2, 64))
+    centres[:, 0], centres[0, 1], centres[1, 1] = 1, 0.12, -0.12
+    vectors = np.concatenate([c + draw.standard_normal((40, 64)) * 0.002 for c in centres] + [draw.standard_normal((400, 64))])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    ids = np.arange(len(vectors))
+    near = vectors @ vectors.T >= 0.95
+    shard = embedding_dedup.Shard(ids, np.ones(len(ids), np.int64), vectors, 0.95)
+    row, _, counts = shard.links(ids, vectors)
+    assert near[:40, 40:80].all()
+    assert np.bincount(row, counts, len(ids)).tolist() == (near.sum(1) - 1).tolist()
