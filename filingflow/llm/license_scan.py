@@ -18,38 +18,66 @@ from filingflow.session import ship_library
 # Plain phrases: every place where their words stand one after the other counts.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# License statements as templates.  <<beginOptional>> ... <<endOptional>> may be
+# License texts and statements as templates.  <<beginOptional>> ... <<endOptional>> may be
 # left out; <<var;max=N>> stands for one to N words of any kind.  All other words
-# are mandatory and must match exactly.
+# are mandatory and must match exactly.  A plain label stands for the whole wording of a
+# license; a label that ends in -notice for a statement that only names the license.
 TEMPLATES = {
-    "apache-2.0": (
+    "apache-2.0-notice": (
         "Licensed under the Apache License <<beginOptional>> Version <<endOptional>> 2.0",
         "SPDX License Identifier Apache 2.0",
     ),
     "bsd": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "<<beginOptional>> (subject to the limitations in the disclaimer below) <<endOptional>> provided that "
-        "the following conditions are met",
+        "the following conditions are met: "
+        "<<beginOptional>> 1. <<endOptional>> Redistributions of source code must retain the above copyright notice, "
+        "this list of conditions and the following disclaimer. "
+        "<<beginOptional>> 2. <<endOptional>> Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+        "with the distribution. "
+        "<<beginOptional>> 3. <<endOptional>> <<beginOptional>> Neither the name of <<var;max=20>> nor the names of "
+        "<<var;max=8>> contributors may be used to endorse or promote products derived from this software without "
+        "specific prior written permission. <<endOptional>> "
+        "THIS SOFTWARE IS PROVIDED BY <<var;max=20>> \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT "
+        "LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. "
+        "IN NO EVENT SHALL <<var;max=20>> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR "
+        "CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, "
+        "DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, "
+        "STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, "
+        "EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE",
     ),
-    "cc-by-4.0": (
+    "cc-by-4.0-notice": (
         "licensed under <<beginOptional>> a <<endOptional>> <<beginOptional>> the <<endOptional>> "
         "<<beginOptional>> Creative Commons <<endOptional>> CC BY 4.0",
         "Creative Commons Attribution 4.0 International",
     ),
-    "cc-by-nc-4.0": (
+    "cc-by-nc-4.0-notice": (
         "licensed under <<beginOptional>> the <<endOptional>> CC BY-NC 4.0",
         "Creative Commons Attribution-NonCommercial 4.0 International",
     ),
     "copyright": ("Copyright <<beginOptional>> (c) <<endOptional>> <<var;max=12>> All rights reserved",),
-    "gpl-3.0": (
+    "gpl-3.0-notice": (
+        "under the terms of the GNU General Public License as published by the Free Software Foundation "
+        "<<beginOptional>> either <<endOptional>> version 3",
         "licensed under the GNU General Public License <<beginOptional>> as published by the Free Software "
         "Foundation <<endOptional>> <<beginOptional>> either <<endOptional>> version 3",
         "SPDX License Identifier GPL 3.0 <<beginOptional>> only <<endOptional>>",
     ),
     "mit": (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this <<var;max=8>> and associated "
+        "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+        "permit persons to whom the Software is furnished to do so, subject to the following conditions: "
+        "The above copyright notice and this permission notice <<beginOptional>> (including the next paragraph) "
+        "<<endOptional>> shall be included in all copies or substantial portions of the Software. "
+        "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO "
+        "THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL "
+        "<<var;max=20>> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR "
+        "OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE",
+    ),
+    "mit-notice": (
         "<<beginOptional>> Released <<endOptional>> under the <<beginOptional>> terms of the <<endOptional>> MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        "<<var;max=8>> and associated documentation files",
         "SPDX License Identifier MIT",
     ),
 }

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
 
+import numpy as np
 import pytest
 
 from filingflow.llm import byte_bpe, decontamination, license_scan, near_dedup, substring_dedup, toxicity
@@ -65,6 +67,21 @@ def test_template_regions():
     assert accepts("under the one two three four license") == 0
 
 
+def test_license_texts_are_told_from_notices():
+    def labels(text: str) -> list[str]:
+        words = license_scan._hashes(text)
+        return license_scan._scan_words(np.array(words, np.uint64), np.array([0, len(words)])).field("licenses")[0].as_py()
+
+    for label, name in (("mit", "software"), ("bsd", "the authors")):
+        text = re.sub("<<var.*?>>", name, license_scan.TEMPLATES[label][0])
+        text = re.sub("<<.*?>>", "", text)
+        assert labels(text) == [label]
+        assert labels(text.replace("conditions", "conditions: no commercial use;", 1)) == []
+    gpl = "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3"
+    assert labels(f"You can redistribute it {gpl} of the License") == ["gpl-3.0-notice"]
+    assert labels("Released under the MIT License.") == ["mit-notice"]
+
+
 JOBS = {
     "byte_bpe": lambda df: byte_bpe.decode_ids(byte_bpe.encode_texts(df, byte_bpe.default_vocabulary()), byte_bpe.default_vocabulary()),
     "decontamination": lambda df: decontamination.find_benchmark_passages(df, df.selectExpr("doc_id item_id", "text")),
