@@ -17,8 +17,6 @@ parse succeeded, so rule breaches stay visible in the flattened tables.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType, StringType, StructField, StructType
@@ -31,8 +29,12 @@ CORRUPT = "corrupted_record"
 
 # Namespace declarations and element prefixes are removed before parsing:
 # the layouts carry no namespace.
-_XMLNS = r"""\s+xmlns(:[A-Za-z_][\w.\-]*)?\s*=\s*("[^"]*"|'[^']*')"""
+_XMLNS = r"""\s+xmlns(:[A-Za-z_][\w.\-]*)?\s*=\s*("[^"]*"|'[^']*')(?=[^<>]*>)"""
 _PREFIX = r"<(/?)[A-Za-z_][\w.\-]*:"
+# Comments and processing instructions; the first group keeps CDATA sections.
+_REMARKS = r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->|<\?.*?\?>"
+# A comma inside a JSON value, as opposed to one between values.
+_COMMA_IN_VALUE = r"""[^"}\]],|,[^"{\[]"""
 
 
 def strip_namespaces(text: Column) -> Column:
@@ -40,34 +42,46 @@ def strip_namespaces(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, _XMLNS, ""), _PREFIX, "<$1")
 
 
-def _leaf_names(layout: DataType, name: str, parent: str = "") -> Iterator[tuple[str, str, bool]]:
-    """(parent element, element name, is decimal) of every leaf of a layout."""
+def _decimals(layout: DataType) -> DataType | None:
+    """The part of a layout that leads to decimals, with these as text; None without any."""
     if isinstance(layout, ArrayType):
-        yield from _leaf_names(layout.elementType, name, parent)
-    elif isinstance(layout, StructType):
-        for field in layout.fields:
-            below = (name, parent) if field.name == "_VALUE" else (field.name, name)
-            yield from _leaf_names(field.dataType, *below)
-    else:
-        yield parent, name, isinstance(layout, DecimalType)
+        element = _decimals(layout.elementType)
+        return element and ArrayType(element)
+    if isinstance(layout, StructType):
+        fields = [StructField(f.name, part) for f in layout.fields if (part := _decimals(f.dataType))]
+        return StructType(fields) if fields else None
+    return StringType() if isinstance(layout, DecimalType) else None
+
 
+def _decimal_comma(plain: Column, layout: StructType) -> Column:
+    """True for a row with a comma in a decimal; only rows with a comma in some text are read again."""
+    decimals = _decimals(layout)
+    if decimals is None:
+        return F.lit(False)
+    values = F.to_json(F.from_xml(plain, decimals, _options()))
+    return F.when(plain.rlike(r">[^<>,]*,[^<>]*<"), F.coalesce(values.rlike(_COMMA_IN_VALUE), F.lit(False))).otherwise(False)
 
-def _decimal_comma(text: Column, layout: StructType, row_tag: str) -> Column:
-    """True for text with a comma in a decimal element.
 
-    A name that other leaves use too (``Qty/Unit`` and ``Term/Unit``) counts only
-    inside the parents under which it is a decimal.
+def _goes_on(plain: Column, row_tag: str) -> Column:
+    """True for text in which something follows the end of its first element.
+
+    Up to every end tag but the last, more elements of the row's name must have begun than
+    ended; the last one ends the text.
     """
-    leaves = set(_leaf_names(layout, row_tag))
-    others = {name for _, name, decimal in leaves if not decimal}
-    value = r"(\s[^<>]*)?>[^<>]*,[^<>]*</"
-    found = F.lit(False)
-    if plain := sorted({name for _, name, decimal in leaves if decimal} - others):
-        found = text.rlike(rf"<({'|'.join(plain)}){value}")
-    for name in sorted({name for _, name, decimal in leaves if decimal} & others):
-        parents = "|".join(sorted(parent for parent, n, decimal in leaves if decimal and n == name))
-        found = found | text.rlike(rf"<({parents})(\s[^<>]*)?(?<!/)>([^<]*<(?!/\1[\s>]))+?{name}{value}")
-    return found
+    ends = plain.rlike(rf"</{row_tag}\s*>\z") | plain.rlike(rf"\A<{row_tag}(\s[^<>]*)?/>\z")
+    first = F.position(F.lit(f"</{row_tag}"), plain)
+    several = F.position(F.lit(f"</{row_tag}"), plain, first + 1) > 0
+    parts = F.split(plain, rf"</{row_tag}\s*>")
+    begun = F.lit(rf"<{row_tag}(\s[^<>]*)?(?<!/)>")
+    # The number of open elements, or -1 once all have ended before the text does.
+    left = F.aggregate(
+        F.slice(parts, 1, F.greatest(F.size(parts) - 2, F.lit(0))),
+        F.lit(0),
+        lambda open_, part: F.when(open_ < 0, open_).otherwise(
+            F.when(open_ + F.regexp_count(part, begun) > 1, open_ + F.regexp_count(part, begun) - 1).otherwise(-1)
+        ),
+    )
+    return ~ends | F.when(several, left < 0).otherwise(False)
 
 
 def loosely_read(text: Column, layout: StructType, row_tag: str) -> Column:
@@ -76,8 +90,8 @@ def loosely_read(text: Column, layout: StructType, row_tag: str) -> Column:
     Spark drops commas from decimals, so ``1,50`` would become 150, and it stops at
     the end of the first element, whatever follows.
     """
-    ends = text.rlike(rf"(</{row_tag}\s*>|/>)(\s|<!--[\s\S]*?-->)*$")
-    return _decimal_comma(text, layout, row_tag) | ~ends | text.rlike(rf"</{row_tag}\s*>[^<]*<{row_tag}[\s/>]")
+    plain = F.trim(F.when(text.rlike("<[!?]"), F.regexp_replace(text, _REMARKS, "$1")).otherwise(text), F.lit(" \t\r\n"))
+    return _goes_on(plain, row_tag) | _decimal_comma(plain, layout)
 
 
 def _options(**extra: str) -> dict[str, str]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filingflow.functions.columns import path_root
 from filingflow.layouts import EMIR, MIFIR
 from filingflow.sources.envelope import open_elements, prune_empty_elements
-from filingflow.sources.rows import parse_rows
+from filingflow.sources.rows import parse_rows, strip_namespaces
 from filingflow.streaming import refresh
 from filingflow.streaming.store import new_generation, open_store
 
@@ -22,6 +22,15 @@ def test_rows_are_read_strictly(spark):
         AMOUNT.format("1,50"): True,
         AMOUNT.format("1.50") + "rest": True,
         AMOUNT.format("1.50") * 2: True,
+        AMOUNT.format("1.50") + "<Foo/>": True,
+        AMOUNT.format("1.50") + "<!-- and --><Tx><Cxl/></Tx>": True,
+        AMOUNT.format("1.50") + "<Foo><Tx></Tx>": True,
+        AMOUNT.format("1.50") + "<?x y?>": False,
+        AMOUNT.format("1.50<!-- <NetAmt>1,5</NetAmt> -->"): False,
+        AMOUNT.format("1.50") + " " * 6000: False,
+        "<Tx><New><TxId>A, B</TxId></New></Tx>": False,
+        "<Tx/>": False,
+        "<Tx><New><TxId>A</TxId><TxId>B</TxId>": True,
     }
     rows = spark.createDataFrame([(t,) for t in texts], "xml string")
     for validate in (False, True):
@@ -30,6 +39,17 @@ def test_rows_are_read_strictly(spark):
         assert found == {t: (bad, bad) for t, bad in texts.items()}
 
 
+def test_unknown_elements_may_hold_anything(spark):
+    texts = ["<Tx><New><Foo><Tx>1</Tx><Tx>2</Tx></Foo></New></Tx>", "<Tx><New><Tx><Qty><Unit>1</Unit>" + "<a>1</a>" * 4000 + "</Qty></Tx></New></Tx>"]
+    rows = spark.createDataFrame([(t,) for t in texts], "xml string")
+    assert [r["corrupt"] for r in parse_rows(spark, rows, "xml", MIFIR).select("corrupt").collect()] == [False, False]
+
+
+def test_text_that_looks_like_a_namespace_stays(spark):
+    row = spark.createDataFrame([("""<a:Tx xmlns:a="u" b="1"><Nm>x xmlns="u"</Nm></a:Tx>""",)], "t string")
+    assert row.select(strip_namespaces(F.col("t"))).first()[0] == """<Tx b="1"><Nm>x xmlns="u"</Nm></Tx>"""
+
+
 def test_a_comma_counts_where_the_element_is_a_decimal(spark):
     trade = "<Stat><CmonTradData>{}</CmonTradData></Stat>"
     cases = {
