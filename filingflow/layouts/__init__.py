@@ -19,6 +19,10 @@ class Layout:
     row_tag: str
     row: StructType
     envelope: StructType
+    # Whether the envelope's fields are elements that may stand anywhere in it, not children of its root.
+    loose_envelope: bool = False
+    # XSD text that rows are validated by; by default it is generated from ``row``.
+    row_schema: str | None = None
 
 
 EMIR = Layout("EMIR", emir.ROW_TAG, emir.ROW, emir.ENVELOPE)

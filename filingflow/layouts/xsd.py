@@ -79,10 +79,9 @@ def row_xsd(root: str, layout: StructType) -> str:
     )
 
 
-def xsd_file_name(root: str, layout: StructType) -> str:
-    """A content-addressed file name for the validation schema."""
-    digest = hashlib.sha1(row_xsd(root, layout).encode()).hexdigest()[:12]
-    return f"{root.lower()}_row_{digest}.xsd"
+def xsd_file_name(root: str, text: str) -> str:
+    """A content-addressed file name for a validation schema."""
+    return f"{root.lower()}_row_{hashlib.sha1(text.encode()).hexdigest()[:12]}.xsd"
 
 
 # Typed contract schema ---------------------------------------------------------------

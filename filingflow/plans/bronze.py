@@ -17,7 +17,7 @@ from ..functions.filenames import batch_filename_fields
 from ..layouts import Layout
 from ..operators.diagnosis import INVALID, VALID, diagnosis
 from ..session import lookup_join
-from ..sources.envelope import parse_envelope
+from ..sources.envelope import parse_envelope, parse_loose_envelope
 from ..sources.rows import file_name_of, parse_rows
 
 DISABLED = "XSD validation disabled"
@@ -108,9 +108,8 @@ def file_headers(listing: DataFrame, layout: Layout, filename_regex: bool = True
     files = listing.dropDuplicates(["file_path"])
     name = file_name_of(F.col("file_path"))
     batch = batch_filename_fields(name, filename_regex)
-    envelope = (
-        [parse_envelope(F.col("header_xml"), layout.envelope).alias("hdr_pyld_metadata")] if layout.envelope.fields else []
-    )
+    parse = parse_loose_envelope if layout.loose_envelope else parse_envelope
+    envelope = [parse(F.col("header_xml"), layout.envelope).alias("hdr_pyld_metadata")] if layout.envelope.fields else []
     return files.select(
         "file_path",
         name.alias("file_name"),

@@ -27,6 +27,8 @@ class RegimeSettings:
     clean_source_destination: str | None = None
     retention_days: int = 7
     silver_module: str | None = None
+    # The message schema (XSD) of a regime without a built-in layout.
+    schema_text: str | None = None
 
 
 def load_settings(spark: SparkSession, source_dir: str) -> dict[str, RegimeSettings]:

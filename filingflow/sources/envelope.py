@@ -51,23 +51,41 @@ def envelope_text(header: Column) -> Column:
     return strip_namespaces(close_open_elements(header))
 
 
-def parse_envelope(header: Column, layout: StructType) -> Column:
-    """Typed envelope struct (all text leaves); NULL when not well-formed."""
+def _parse(text: Column, layout: StructType) -> Column:
+    """Text against a layout; NULL when not well-formed."""
     schema = StructType(list(layout.fields) + [StructField(CORRUPT, StringType(), True)])
     parsed = F.from_xml(
-        envelope_text(header),
+        text,
         schema,
         {
             "mode": "PERMISSIVE",
             "columnNameOfCorruptRecord": CORRUPT,
+            "timeZone": "UTC",
             "ignoreNamespace": "true",
             "ignoreSurroundingSpaces": "true",
         },
     )
-    ok = header.isNotNull() & parsed.isNotNull() & parsed[CORRUPT].isNull()
+    ok = text.isNotNull() & parsed.isNotNull() & parsed[CORRUPT].isNull()
     return F.when(ok, parsed.dropFields(CORRUPT))
 
 
+def parse_envelope(header: Column, layout: StructType) -> Column:
+    """Typed envelope struct (all text leaves); NULL when not well-formed."""
+    return _parse(envelope_text(header), layout)
+
+
+def parse_loose_envelope(header: Column, layout: StructType) -> Column:
+    """A struct with the elements that ``layout`` names, wherever they stand in the envelope.
+
+    It is NULL when the envelope is not well-formed, and a field is NULL when its element
+    is missing or a value in it has the wrong type.
+    """
+    text = envelope_text(header)
+    parts = [F.nullif(F.regexp_extract(text, rf"(?s)<{f.name}(?=[\s>]).*</{f.name}\s*>", 0), F.lit("")) for f in layout.fields]
+    typed = [_parse(part, f.dataType).alias(f.name) for part, f in zip(parts, layout.fields, strict=True)]
+    return F.when(_parse(text, StructType([StructField("_probe", StringType())])).isNotNull(), F.struct(*typed))
+
+
 def prune_empty_elements(text: Column) -> Column:
     """Remove elements with no content, and then the parents that this empties, at any depth.
 

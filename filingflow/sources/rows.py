@@ -122,7 +122,8 @@ def typed_parse(text: Column, layout: StructType) -> tuple[Column, Column]:
 
 def validation_path(spark: SparkSession, layout: Layout) -> str:
     """Path of the row validation schema, staged in the shared folder."""
-    return stage_text(spark, xsd_file_name(layout.row_tag, layout.row), row_xsd(layout.row_tag, layout.row))
+    text = layout.row_schema or row_xsd(layout.row_tag, layout.row)
+    return stage_text(spark, xsd_file_name(layout.row_tag, text), text)
 
 
 def rule_check(spark: SparkSession, text: Column, layout: Layout) -> Column:

@@ -6,7 +6,7 @@ rewritten::
     <landing>/landing_files/      the file listing (one row per received file)
     <landing>/rows/<REGIME>/      row elements: (file_path, row_no, xml)
 
-Both are read as file streams, so every run takes only the files added since
+Files may lie in folders below these.  Both are read as file streams, so every run takes only the files added since
 the previous run, as recorded in the reading query's checkpoint.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 LISTING_SCHEMA = StructType(
     [
@@ -28,6 +28,7 @@ LISTING_SCHEMA = StructType(
         StructField("header_xml", StringType()),
     ]
 )
+NESTED = {"recursiveFileLookup": "true"}
 ROW_SCHEMA = StructType(
     [
         StructField("file_path", StringType()),
@@ -35,6 +36,7 @@ ROW_SCHEMA = StructType(
         StructField("xml", StringType()),
     ]
 )
+SUBMITTED_ROW_SCHEMA = StructType([*ROW_SCHEMA.fields, StructField("complete", BooleanType())])
 
 
 @dataclass(frozen=True)
@@ -50,17 +52,21 @@ class Landing:
         return f"{self.root.rstrip('/')}/rows/{regime.upper()}"
 
     def listing_stream(self) -> DataFrame:
-        return self.spark.readStream.schema(LISTING_SCHEMA).parquet(self.listing_path)
+        return self.spark.readStream.options(**NESTED).schema(LISTING_SCHEMA).parquet(self.listing_path)
 
     def rows_stream(self, regime: str) -> DataFrame:
-        return self.spark.readStream.schema(ROW_SCHEMA).parquet(self.rows_path(regime))
+        return self.spark.readStream.options(**NESTED).schema(ROW_SCHEMA).parquet(self.rows_path(regime))
 
     def listing(self) -> DataFrame:
         """Everything listed so far, as a static table (for lineage lookups)."""
-        return self.spark.read.schema(LISTING_SCHEMA).parquet(self.listing_path)
+        return self.spark.read.options(**NESTED).schema(LISTING_SCHEMA).parquet(self.listing_path)
+
+    def submitted_rows(self, regime: str) -> DataFrame:
+        """Rows read from whole files, and whether each was ``complete``."""
+        return self.spark.read.options(**NESTED).schema(SUBMITTED_ROW_SCHEMA).parquet(self.rows_path(regime))
 
     def rows(self, regime: str) -> DataFrame:
-        return self.spark.read.schema(ROW_SCHEMA).parquet(self.rows_path(regime))
+        return self.spark.read.options(**NESTED).schema(ROW_SCHEMA).parquet(self.rows_path(regime))
 
 
 def under(landing_path: str, file_path_col):
