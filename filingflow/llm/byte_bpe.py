@@ -6,22 +6,24 @@ import json
 import os
 from collections.abc import Iterator
 from functools import cached_property
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from filingflow.llm.pretokens import PieceEncoder
-from filingflow.llm.tables import read_table, with_column
+from filingflow.llm.tables import map_batches, quoted, read_table, with_column
 from filingflow.llm.words import ranges, text_slices
 from filingflow.llm.workers import held
 from filingflow.session import ship_library
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 NEVER = np.int64(2**62)
+# Pieces of more characters are merged by themselves.
+LONG_PIECE = 1000
 # Texts encoded together: a larger slice has fewer distinct pieces to look up.
 ENCODED_BYTES = 1_000_000
 
@@ -83,6 +85,9 @@ class MergeTable:
                 found[i] = [self.special[piece]]
             else:
                 plain.append(i)
+        for i in [i for i in plain if len(pieces[i]) > LONG_PIECE]:
+            found[i] = self._encode_long(self.byte_ids[np.frombuffer(pieces[i].encode(), np.uint8)])
+        plain = [i for i in plain if len(pieces[i]) <= LONG_PIECE]
         spelled = [pieces[i].encode() for i in plain]
         symbols = self.byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
         of = np.repeat(np.array(plain, np.int64), [len(s) for s in spelled])
@@ -106,6 +111,59 @@ class MergeTable:
             symbols, of = symbols[keep], of[keep]
         return found
 
+    def _encode_long(self, symbols: np.ndarray) -> list[int]:
+        """Token ids of one long piece.
+
+        Its pairs are kept by rank, and a merge only looks again at the neighbours of the
+        merged pairs, so a round costs as much as it changes.
+        """
+        n = len(symbols)
+        symbols, after, before = symbols.copy(), np.arange(1, n + 1), np.arange(-1, n - 1)
+        ranks = np.full(n + 1, NEVER)
+        places: dict[int, list[np.ndarray]] = {}
+        waiting: list[int] = []
+
+        def look(at: np.ndarray) -> None:
+            """Find the ranks of the pairs that begin at these places."""
+            ranks[at] = NEVER
+            at = at[after[at] < n]
+            pairs = symbols[at] * self.size + symbols[after[at]]
+            found = np.minimum(np.searchsorted(self.keys, pairs), len(self.keys) - 1)
+            known = self.keys[found] == pairs
+            if not known.any():
+                return
+            at, found = at[known], self.ranks[found[known]]
+            ranks[at] = found
+            order = np.argsort(found, kind="stable")
+            values, begins = np.unique(found[order], return_index=True)
+            for rank, group in zip(values.tolist(), np.split(at[order], begins[1:]), strict=True):
+                if rank not in places:
+                    heappush(waiting, rank)
+                places.setdefault(rank, []).append(group)
+
+        look(np.arange(n))
+        while waiting:
+            rank = heappop(waiting)
+            at = np.unique(np.concatenate(places.pop(rank)))
+            at = at[ranks[at] == rank]
+            if not len(at):
+                continue
+            # Of overlapping pairs (a, a in a run of a), every other one from the left merges.
+            begins = np.concatenate([[True], after[at[:-1]] != at[1:]])
+            run = np.maximum.accumulate(np.where(begins, np.arange(len(at)), 0))
+            at = at[(np.arange(len(at)) - run) % 2 == 0]
+            gone = after[at]
+            symbols[at], ranks[gone] = self.merged[rank], NEVER
+            after[at] = after[gone]
+            inner = at[after[at] < n]
+            before[after[inner]] = inner
+            look(np.unique(np.concatenate([at, before[at][before[at] >= 0]])))
+        kept, at = [], 0
+        while at < n:
+            kept.append(int(symbols[at]))
+            at = after[at]
+        return kept
+
     def _pair_ranks(self, symbols: np.ndarray, of: np.ndarray) -> np.ndarray:
         """The merge rank of each symbol with its right neighbour in the same piece."""
         ranks = np.full(len(symbols), NEVER)
@@ -177,7 +235,7 @@ def encode_texts(documents: DataFrame, vocabulary_file: str) -> DataFrame:
                 part = batch.slice(row, end - row)
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in others), coded], names=[*others, "ids"])
 
-    return rows.mapInArrow(encode, with_column(rows.select(*others), "ids binary"))
+    return map_batches(rows, encode, with_column(rows.select(*quoted(others)), "ids binary"))
 
 
 def decode_ids(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
@@ -197,7 +255,7 @@ def decode_ids(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
                 texts = table.decode(np.frombuffer(b"".join(coded), "<u4").astype(np.int64), bounds)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=names)
 
-    return rows.mapInArrow(decode, with_column(rows, "text string"))
+    return map_batches(rows, decode, with_column(rows, "text string"))
 
 
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:

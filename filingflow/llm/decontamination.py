@@ -15,8 +15,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingflow.llm.tables import read_table, with_column
-from filingflow.llm.words import FOLDED, Words, split_words, text_slices, without_words
+from filingflow.llm.tables import map_batches, quoted, read_table, stored, with_column
+from filingflow.llm.words import FOLDED, Words, ranges, split_words, text_slices, without_words
 from filingflow.llm.workers import held
 from filingflow.session import ship_library
 
@@ -87,48 +87,68 @@ def find_benchmark_passages(
     and wordless items match nothing.  An existing column ``found`` is replaced.
 
     The benchmark's size is measured first.  It is cut into blocks of about
-    ``block_bytes``, each broadcast as one automaton's input; a text is read once
-    per block, so any size works and an ordinary benchmark is one block.
+    ``block_bytes``, and all documents are read once for each block, so a worker builds
+    one automaton at a time and any size works.  An ordinary benchmark is one block.
     """
-    spark = documents.sparkSession
-    ship_library(spark)
+    ship_library(documents.sparkSession)
     items = benchmark.where("text is not null").select(F.col("item_id").cast("string").alias("id"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = -(-size // block_bytes) or 1
-    blocks = []
+    rows = documents.drop("found")
     for number in range(n_blocks):
-        rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)) == number).collect()
-        block = spark.sparkContext.broadcast([(r["id"] or "", r["text"]) for r in rows])
-        blocks.append((uuid.uuid4().hex, block))
+        block = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)) == number).collect()
+        last = number == n_blocks - 1
+        rows = _scan_block(rows, [(r["id"] or "", r["text"]) for r in block], window, last)
+        if not last:
+            rows = stored(rows, "benchmark-block")
+    return rows
+
+
+def _scan_block(rows: DataFrame, items: list[tuple[str, str]], window: int, last: bool) -> DataFrame:
+    """Look for one block of items.
+
+    Up to the last block ``found`` holds the hit words, one bit each, and the items so far;
+    the last one replaces it and the text by the result.
+    """
+    block, name = rows.sparkSession.sparkContext.broadcast(items), uuid.uuid4().hex
+    others = [c for c in rows.columns if c not in ("text", "found")]
+    before = "found" in rows.columns
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = _automaton(name, block, window)
         for batch in batches:
-            column = batch.column("text")
-            for row, end, data, offsets in text_slices(column):
-                words = split_words(data, offsets, FOLDED)
-                hit, items_of = np.zeros(len(words.hashes), bool), {}
-                for name, block in blocks:
-                    more, owners = _automaton(name, block, window).scan(words)
-                    hit |= more
-                    for text, ids in owners.items():
-                        items_of.setdefault(text, set()).update(ids)
+            for row, end, data, offsets in text_slices(batch.column("text")):
                 part = batch.slice(row, end - row)
-                sums = np.concatenate([[0], np.cumsum(hit)])
-                found = pa.StructArray.from_arrays(
-                    [
-                        pa.array(words.counts(), pa.int64()),
-                        pa.array(sums[words.first[1:]] - sums[words.first[:-1]], pa.int64()),
-                        pa.array([sorted(items_of.get(i, ())) for i in range(end - row)], pa.list_(pa.string())),
-                        without_words(words, hit, part.column("text")),
-                    ],
-                    ["n_words", "n_hit", "items", "text"],
-                )
-                kept = [part.column(name) for name in others]
-                yield pa.RecordBatch.from_arrays([*kept, found], names=[*others, "found"])
-
-    rows = documents.drop("found")
-    others = [c for c in rows.columns if c != "text"]
-    return rows.mapInArrow(scan, with_column(rows.select(*others), f"found struct<{FOUND}>"))
+                words = split_words(data, offsets, FOLDED)
+                hit, owners = automaton.scan(words)
+                items_of = [owners.get(i, set()) for i in range(end - row)]
+                if before:
+                    known = part.column("found")
+                    hit |= np.unpackbits(np.frombuffer(b"".join(known.field("hits").to_pylist()), np.uint8))[_bits(words)] > 0
+                    items_of = [a.union(b) for a, b in zip(items_of, known.field("items").to_pylist(), strict=True)]
+                found_items = pa.array([sorted(i) for i in items_of], pa.list_(pa.string()))
+                kept = [part.column(c) for c in others]
+                if last:
+                    sums = np.concatenate([[0], np.cumsum(hit)])
+                    n_hit = pa.array(sums[words.first[1:]] - sums[words.first[:-1]])
+                    result = [pa.array(words.counts(), pa.int64()), n_hit, found_items, without_words(words, hit, part.column("text"))]
+                    found = pa.StructArray.from_arrays(result, ["n_words", "n_hit", "items", "text"])
+                    yield pa.RecordBatch.from_arrays([*kept, found], names=[*others, "found"])
+                    continue
+                hits = [np.packbits(h).tobytes() for h in np.split(hit, words.first[1:-1])]
+                found = pa.StructArray.from_arrays([pa.array(hits, pa.binary()), found_items], ["hits", "items"])
+                yield pa.RecordBatch.from_arrays([*kept, part.column("text"), found], names=[*others, "text", "found"])
+
+    if last:
+        return map_batches(rows, scan, with_column(rows.select(*quoted(others)), f"found struct<{FOUND}>"))
+    return map_batches(rows, scan, with_column(rows.select(*quoted([*others, "text"])), "found struct<hits:binary,items:array<string>>"))
+
+
+def _bits(words: Words) -> np.ndarray:
+    """Where the words' bits lie if every text begins a new byte."""
+    counts = words.counts()
+    size = (counts + 7) // 8 * 8
+    return ranges(np.cumsum(size) - size, counts)
 
 
 def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:

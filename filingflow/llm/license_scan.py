@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingflow.llm.tables import read_table, with_column
+from filingflow.llm.tables import map_batches, quoted, read_table, with_column
 from filingflow.llm.words import FOLDED, split_words, text_slices
 from filingflow.session import ship_library
 
@@ -177,7 +177,7 @@ def find_licenses(documents: DataFrame) -> DataFrame:
                 part = batch.slice(row, end - row)
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in others), found], names=[*others, "found"])
 
-    return rows.mapInArrow(scan, with_column(rows.select(*others), f"found struct<{FOUND}>"))
+    return map_batches(rows, scan, with_column(rows.select(*quoted(others)), f"found struct<{FOUND}>"))
 
 
 def _scan_words(hashes: np.ndarray, first: np.ndarray) -> pa.StructArray:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingflow.llm.components import connected_components
-from filingflow.llm.tables import read_table, stored, text_key, with_column
+from filingflow.llm.tables import quoted, read_table, stored, text_key, unused_name, with_column
 from filingflow.llm.words import FOLDED, Words, mix, range_hashes, ranges, split_words, text_slices
 from filingflow.session import ship_library
 
@@ -245,6 +245,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY)
         .agg(F.count(F.lit(1)).alias("size"), F.array(F.min("key"), *picks).alias("leaders"))
         .where("size > 1")
     )
+    leaders = stored(leaders, "leaders")  # a join of two plain shuffles splits a common bucket
     led = members.join(leaders, "bucket")
     met = led.select("key", F.explode(F.array_distinct("leaders")).alias("leader"))
     pairs = met.where("key <> leader").select(F.greatest("key", "leader").alias("a"), F.least("key", "leader").alias("b"))
@@ -277,20 +278,22 @@ def mark_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -
     """
     ship_library(documents.sparkSession)
     rows = documents.drop("found")
-    rows = rows.select(text_key("doc_id", "text").alias("_key"), *(F.col(f"`{c}`") for c in rows.columns))
-    groups = near_duplicate_groups(rows.select(F.col("_key").alias("key"), "text"), similarity)
+    name, names = unused_name(rows, "_key"), rows.columns
+    rows = rows.select(text_key("doc_id", "text").alias(name), *quoted(names))
+    groups = near_duplicate_groups(rows.select(F.col(name).alias("key"), "text"), similarity)
+    groups = groups.select(F.col("key").alias(name), F.col("group").alias(group := unused_name(rows, "_group")))
     found = F.struct(
-        F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("group.id")).alias("group_id"),
-        (F.col("group").isNull() | (F.col("group") == F.col("_key"))).alias("kept"),
+        F.when(F.col(group).isNull(), F.col("doc_id")).otherwise(F.col(f"{group}.id")).alias("group_id"),
+        (F.col(group).isNull() | (F.col(group) == F.col(name))).alias("kept"),
     )
-    marked = rows.join(groups.withColumnRenamed("key", "_key"), "_key", "left").withColumn("found", found)
-    return marked.select(*(F.col(f"`{c}`") for c in rows.columns if c != "_key"), "found")
+    return rows.join(groups, name, "left").select(*quoted(names), found.alias("found"))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One document of each group of near-duplicates, and one of each repeated row."""
     kept = mark_near_duplicates(documents, similarity).where("found.kept").drop("found")
-    return kept.withColumn("_key", text_key("doc_id", "text")).dropDuplicates(["_key"]).drop("_key")
+    name = unused_name(kept, "_key")
+    return kept.withColumn(name, text_key("doc_id", "text")).dropDuplicates([name]).drop(name)
 
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

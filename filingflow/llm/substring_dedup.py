@@ -19,7 +19,7 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingflow.llm.tables import read_table, stored, text_key, with_column
+from filingflow.llm.tables import map_batches, quoted, read_table, stored, text_key, unused_name, with_column
 from filingflow.llm.words import UNSPACED, Words, mix, range_hashes, ranges, split_words, text_slices, without_words
 from filingflow.session import ship_library
 
@@ -180,10 +180,12 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, anchor:
     rows = documents.drop("found", "marks")
     others = [c for c in rows.columns if c != "text"]
     key = text_key("doc_id", "text").alias("key")
+    name = unused_name(rows, "key")
     marks = (
         repeated_windows(rows.select(key, "text"), window, anchor)
         .groupBy("key")
         .agg(F.collect_list(F.struct("number", "places")).alias("marks"))
+        .withColumnRenamed("key", name)
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,8 +206,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, anchor:
                 )
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in others), found], names=[*others, "found"])
 
-    joined = rows.select(key, *(F.col(f"`{c}`") for c in rows.columns)).join(marks, "key", "left").drop("key")
-    return joined.mapInArrow(cut, with_column(rows.select(*others), f"found struct<{FOUND}>"))
+    joined = rows.select(key.alias(name), *quoted(rows.columns)).join(marks, name, "left").drop(name)
+    return map_batches(joined, cut, with_column(rows.select(*quoted(others)), f"found struct<{FOUND}>"))
 
 
 def _removed_words(words: Words, marks: pa.ListArray, window: int, anchor: int) -> np.ndarray:

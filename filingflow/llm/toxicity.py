@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingflow.llm.tables import read_table, with_column
+from filingflow.llm.tables import map_batches, read_table, with_column
 from filingflow.llm.words import FOLDED, Words, mix, range_hashes, ranges, split_words, text_slices
 from filingflow.session import ship_library
 
@@ -347,7 +347,7 @@ def score_toxicity(documents: DataFrame, model: Model) -> DataFrame:
                 part = batch.slice(row, end - row)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores, pa.float64())], names=names)
 
-    return rows.mapInArrow(score, with_column(rows, "toxicity double"))
+    return map_batches(rows, score, with_column(rows, "toxicity double"))
 
 
 def held_out() -> Column:

@@ -9,7 +9,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingflow.llm.tables import read_table
+from filingflow.llm.tables import read_table, stored
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -130,7 +130,8 @@ def filter_urls(pages: DataFrame, labelled: DataFrame, rules: Sequence[SiteRule]
     """
     urls = pages.select("url").where("url is not null").distinct()
     mined = _matches(urls.select("url", url_tokens(F.col("url")).alias("given")), mine_rules(labelled), "url")
-    surest = mined.groupBy("url").agg(F.max("confidence").alias("confidence"))
+    # Stored, so that a join of two plain shuffles splits a URL that many rows have.
+    surest = stored(mined.groupBy("url").agg(F.max("confidence").alias("confidence")), "matched-urls")
     found = site_rule(F.col("host"), F.col("path"), rules)
     return (
         pages.drop("host", "path", "rule", "verdict", "confidence")

@@ -34,7 +34,7 @@ from pyspark.sql.datasource import (
 )
 
 from filingflow.llm.files import file_system
-from filingflow.llm.tables import new_folder, read_table
+from filingflow.llm.tables import new_folder, read_table, stored
 from filingflow.session import ship_library
 
 SCHEMA = (
@@ -266,16 +266,17 @@ def archive_records(pages: DataFrame, revisit_bytes: int = REVISIT_BYTES) -> Dat
     rows = pages.select("page_id", "url", payload.alias("payload")).select(
         "*", F.sha2("payload", 256).alias("payload_digest"), F.octet_length("payload").cast("long").alias("payload_bytes")
     )
-    stored = (
+    first = (
         rows.where(F.col("payload_bytes") >= revisit_bytes)
         .groupBy("payload_digest")
         .agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
         .where("copies > 1")
         .select("payload_digest", "first_id")
     )
+    first = stored(first, "repeated-payloads")  # a join of two plain shuffles splits a common payload
     revisit = F.col("page_id") > F.col("first_id")
     urn = lambda column: F.concat(F.lit("urn:page:"), F.col(column).cast("string"))
-    return rows.join(stored, "payload_digest", "left").select(
+    return rows.join(first, "payload_digest", "left").select(
         F.coalesce(urn("page_id"), F.lit("urn:page:")).alias("record_id"),
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         F.when(revisit, urn("first_id")).alias("refers_to"),

@@ -7,10 +7,11 @@ import re
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from filingflow.llm import byte_bpe, decontamination, license_scan, near_dedup, substring_dedup, toxicity
 
-SCHEMA = "doc_id long, text string, found string, toxicity string, ids string"
+SCHEMA = "doc_id long, text string, found string, toxicity string, ids string, key string, _key string, `a.b` string"
 
 
 def words(seed: int, n: int) -> list[str]:
@@ -82,6 +83,41 @@ def test_license_texts_are_told_from_notices():
     assert labels("Released under the MIT License.") == ["mit-notice"]
 
 
+def test_texts_without_an_id_are_told_apart(spark):
+    # Both texts have the 32-bit hash that used to stand for them.
+    seen: dict[int, str] = {}
+    texts = [" ".join(words(i, 40)) for i in range(120_000)]
+    hashed = spark.createDataFrame([(t,) for t in texts], "t string").selectExpr("t", "hash(t) h")
+    for r in hashed.collect():
+        if r["h"] in seen:
+            break
+        seen[r["h"]] = r["t"]
+    rows = spark.createDataFrame([(None, seen[r["h"]]), (None, r["t"]), (None, r["t"])], "doc_id long, text string")
+    found = substring_dedup.remove_repeated_passages(rows).collect()
+    assert sorted(f["found"]["n_removed"] for f in found) == [0, 40, 40]
+
+
+def test_long_unspaced_texts_are_encoded_whole():
+    path = byte_bpe.default_vocabulary()
+    with open(path) as file:
+        table = byte_bpe.MergeTable(file.read())
+    tokenizer = Tokenizer.from_file(path)
+    draw = random.Random(1)
+    for letters, n in (("ab", 1500), ("a", 4001), ("aaab", 3000), ("etaoinshrdlu", 200_000)):
+        text = "".join(draw.choices(letters, k=n))
+        assert table.encode(["x", text]) == [tokenizer.encode(t, add_special_tokens=False).ids for t in ("x", text)]
+
+
+def test_a_large_benchmark_is_read_in_blocks(spark):
+    benchmark = [(f"i{i}", " ".join(words(i, 14))) for i in range(40)] + [("none", None), ("short", "zz yy")]
+    texts = [" ".join(words(i, 14)[2:] + words(100 + i, i % 11) + words(i + 1, 14)[:10]) + " zz yy" * (i % 2) for i in range(40)]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, None, ""])], "doc_id long, text string")
+    items = spark.createDataFrame(benchmark, "item_id string, text string")
+    found = [decontamination.find_benchmark_passages(rows, items, block_bytes=size).orderBy("doc_id").collect() for size in (10**6, 900)]
+    assert found[0] == found[1]
+    assert sum(r["found"]["n_hit"] > 0 for r in found[0]) == 40
+
+
 JOBS = {
     "byte_bpe": lambda df: byte_bpe.decode_ids(byte_bpe.encode_texts(df, byte_bpe.default_vocabulary()), byte_bpe.default_vocabulary()),
     "decontamination": lambda df: decontamination.find_benchmark_passages(df, df.selectExpr("doc_id item_id", "text")),
@@ -94,6 +130,7 @@ JOBS = {
 
 @pytest.mark.parametrize("job", JOBS)
 def test_empty_tables_and_clashing_columns(spark, job):
-    rows = [(1, None, "x", "y", "z"), (None, "", "x", "y", "z"), (2, "a b c", None, None, None), (2, "a b c", None, None, None)]
+    more = ("x", "y", "z", "k", "_k", "a.b")
+    rows = [(1, None, *more), (None, "", *more), (2, "a b c", *[None] * 6), (2, "a b c", *[None] * 6)]
     assert JOBS[job](spark.createDataFrame([], SCHEMA)).count() == 0
     assert len(JOBS[job](spark.createDataFrame(rows, SCHEMA)).collect()) == 4
