@@ -50,7 +50,8 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, checked by decoding them."""
     encoded = encode_texts(docs.withColumn("_digest", F.sha2(F.coalesce("text", F.lit("")), 256)), default_vocabulary())
-    decoded = decode_ids(encoded, default_vocabulary())
+    # Stored in between, so that a task needs one Python worker at a time.
+    decoded = decode_ids(stored(encoded.select("doc_id", "_digest", "ids"), "token-ids"), default_vocabulary())
     return decoded.select(
         "doc_id",
         "ids",
