@@ -4,7 +4,9 @@ Every row is judged by the schema version of its run.  Accepted rows go to the r
 typed by that version; a later version's new elements become columns that earlier rows
 leave NULL.  Rejected rows go to the quarantine of the version, with a reason.  The first
 run with another version tries the rows of the quarantine again: the accepted ones move to
-the raw table, the others stay with their new reason.
+the raw table, the others stay with their new reason.  A version may add elements and
+change rules; one that gives an element another type needs a regime of its own, since a
+column has one type.
 """
 
 from __future__ import annotations
