@@ -3,18 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from itertools import groupby
-from urllib.parse import quote
 from xml.parsers import expat
-from xml.sax.saxutils import escape
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage, ship_library
-from ..sources.storage import file_system
+from ..sources.text_files import escaped, write_text_files
 from .numbering import numbered
 
 FILE_ROWS = 1000
@@ -70,45 +65,26 @@ def embedded(text: str) -> str:
     return text
 
 
-def _head(country: str, file_no: int) -> str:
-    return (
-        '<?xml version="1.0" encoding="UTF-8"?>\n<Submission><BizAppHeader><AppHdr>'
-        f"<To><OrgId><CtryOfRes>{escape(country)}</CtryOfRes></OrgId></To>"
-        f"<BizMsgIdr>{escape(country)}-{file_no}</BizMsgIdr><MsgDefIdr>auth.016.001.01</MsgDefIdr>"
-        "</AppHdr></BizAppHeader><Document><FinInstrmRptgTxRpt>\n"
-    )
-
-
-_TAIL = "</FinInstrmRptgTxRpt></Document></Submission>\n"
-
-
 def write_files(routed: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
-    """Write the routed rows below ``folder`` as ``<country>/<file_no>.xml``; (path, rows) of each file.
+    """Write the routed rows below ``folder`` as ``country-<country>/<file_no>.xml``; (path, lines) of each file.
 
-    ``texts`` has the ``xml`` of every (``file_path``, ``row_no``).  A task holds one row at a time.  A
-    task that is run again writes the same files.
+    ``texts`` has the ``xml`` of every (``file_path``, ``row_no``).
     """
     ship_library(routed.sparkSession)
-    root = folder.rstrip("/")
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, str]]:
-        for batch in batches:
-            yield from zip(*(batch.column(c).to_pylist() for c in ("country", "file_no", "xml")), strict=True)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (country, file_no), members in groupby(rows(batches), key=lambda row: row[:2]):
-            path = f"{root}/{quote(country, safe='')}/{file_no:09}.xml"
-            storage, target = file_system(path)
-            storage.create_dir(target.rpartition("/")[0])
-            written = 0
-            with storage.open_output_stream(target) as file:
-                file.write(_head(country, file_no).encode())
-                for _, _, text in members:
-                    file.write((embedded(text) + "\n").encode())
-                    written += 1
-                file.write(_TAIL.encode())
-            yield pa.RecordBatch.from_pydict({"path": [path], "rows": pa.array([written], pa.int64())})
-
-    found = routed.join(texts.dropDuplicates(["file_path", "row_no"]), ["file_path", "row_no"])
-    files = found.repartition("country", "file_no").sortWithinPartitions("country", "file_no", "position")
-    return files.select("country", "file_no", "xml").mapInArrow(write, "path string, rows long")
+    path = F.concat(F.lit("country-"), F.url_encode("country"), F.lit("/"), F.col("file_no").cast("string"), F.lit(".xml"))
+    country = escaped(F.col("country"))
+    head = F.concat(
+        F.lit('<?xml version="1.0" encoding="UTF-8"?>\n<Submission><BizAppHeader><AppHdr><To><OrgId><CtryOfRes>'),
+        country,
+        F.lit("</CtryOfRes></OrgId></To><BizMsgIdr>"),
+        F.concat_ws("-", country, "file_no"),
+        F.lit("</BizMsgIdr><MsgDefIdr>auth.016.001.01</MsgDefIdr></AppHdr></BizAppHeader><Document><FinInstrmRptgTxRpt>"),
+    )
+    tail = F.lit("</FinInstrmRptgTxRpt></Document></Submission>")
+    first = routed.where("position = 0")
+    row_text = F.udf(embedded, "string", useArrow=True)("xml")
+    rows = routed.join(texts.dropDuplicates(["file_path", "row_no"]), ["file_path", "row_no"])
+    lines = rows.select(path.alias("path"), F.col("position").alias("place"), row_text.alias("text"))
+    for place, text in ((-1, head), (2**31 - 1, tail)):
+        lines = lines.unionByName(first.select(path.alias("path"), F.lit(place).alias("place"), text.alias("text")))
+    return write_text_files(lines, folder)

@@ -203,9 +203,9 @@ def test_files_for_authorities(spark):
     source = spark.createDataFrame([(r[0], r[1], texts[r[1]]) for r in rows[:3]], "file_path string, row_no long, xml string")
     folder = f"{shared_dir(spark)}/authority-test"
     written = write_files(routed, source, folder).collect()
-    assert sorted(r.rows for r in written) == [1, 2]
+    assert sorted(r.lines for r in written) == [3, 4]
     files = sorted(glob.glob(f"{folder.removeprefix('file:')}/*/*.xml"))
-    assert {unquote(f.split("/")[-2]) for f in files} == {"A/B"}
+    assert {unquote(f.split("/")[-2]) for f in files} == {"country-A/B"}
     found = [ET.tostring(e, "unicode", method="text").strip() for f in files for e in ET.parse(f).find("Document/FinInstrmRptgTxRpt")]
     assert found == ["", "1 & 2", "<x>"]
     assert embedded("<Tx/>") == "<Tx/>"
