@@ -67,7 +67,7 @@ def emir_trades_with_envelope(spark: SparkSession, source_dir: str) -> DataFrame
         at(env, "Hdr.AppHdr.BizMsgIdr").alias("biz_msg_id"),
         at(env, "Hdr.AppHdr.Fr.OrgId.Id.OrgId.Othr.Id").alias("sender_lei"),
     )
-    return reports.rows_with_envelope(rows, envelopes).select("file_path", "row_no", "trade_id", "biz_msg_id", "sender_lei")
+    return reports.rows_with_envelope(rows, cut_lineage(envelopes)).select("file_path", "row_no", "trade_id", "biz_msg_id", "sender_lei")
 
 
 def rows_with_envelope(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def rows_with_envelope(spark: SparkSession, source_dir: str) -> DataFrame:
         at(env, "UVHeader.UVHeader.InternalClientId").alias("client_id"),
         utc_timestamp(at(env, "BizAppHeader.AppHdr.CreDt")).alias("header_creation_ts"),
     )
-    return reports.rows_with_envelope(rows, envelopes).select(
+    return reports.rows_with_envelope(rows, cut_lineage(envelopes)).select(
         "file_path", "row_no", "transaction_id", "biz_msg_id", "client_id", "header_creation_ts"
     )
 
