@@ -104,7 +104,7 @@ def presence_flag(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def money_parts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Contract value split into value, currency and sign; the sign is not applied."""
-    rows = inputs.parsed_rows(spark, source_dir, "EMIR")
+    rows = inputs.parsed_rows(spark, source_dir, "EMIR", elements=emir_columns.ELEMENTS["emir_trade_valuation"])
     return rows.select("file_path", "row_no", *emir_columns.valuation(path_root("row"))[:3])
 
 
