@@ -124,7 +124,8 @@ def typed_null_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 def explode_children(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per beneficiary of each good EMIR row, with its position."""
     r = path_root("row")
-    rows = inputs.parsed_rows(spark, source_dir, "EMIR").select(
+    elements = [f"{TX}.TxId.UnqTxIdr", f"{emir_columns.PARTIES}.Bnfcry"]
+    rows = inputs.parsed_rows(spark, source_dir, "EMIR", elements=elements).select(
         "file_path",
         "row_no",
         at(r, f"{TX}.TxId.UnqTxIdr").alias("trade_id"),
