@@ -24,7 +24,7 @@ def trade_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every element that changed from one report of an EMIR trade to the next."""
     r = path_root("row")
     ids = f"{emir_columns.TX}.TxId"
-    reports = inputs.parsed_rows(spark, source_dir, "EMIR").select(
+    reports = inputs.parsed_rows(spark, source_dir, "EMIR", elements=[ids, "CtrPtySpcfcData.RptgTmStmp"]).select(
         choice_value(at(r, f"{ids}.UnqTxIdr"), at(r, f"{ids}.Prtry.Id")).alias("trade_id"),
         at(r, "CtrPtySpcfcData.RptgTmStmp").alias("reporting_ts"),
         "file_path",
