@@ -64,9 +64,9 @@ def flatten_block(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def choice_label(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nature of the reporting and the other counterparty: FI, NFI, CCP or OTHR."""
-    rows = inputs.parsed_rows(spark, source_dir, "EMIR")
-    r = path_root("row")
     p = emir_columns.PARTIES
+    rows = inputs.parsed_rows(spark, source_dir, "EMIR", elements=[f"{p}.RptgCtrPty.Ntr", f"{p}.OthrCtrPty.Ntr"])
+    r = path_root("row")
     return rows.select(
         "file_path",
         "row_no",
