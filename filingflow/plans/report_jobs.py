@@ -58,8 +58,9 @@ def quarantine_by_sender(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def emir_trades_with_envelope(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every EMIR row with the message id and sender of its file's envelope."""
-    rows = inputs.parsed_rows(spark, source_dir, "EMIR").select(
-        "file_path", "row_no", at(path_root("row"), f"{emir_columns.TX}.TxId.UnqTxIdr").alias("trade_id")
+    trade_id = f"{emir_columns.TX}.TxId.UnqTxIdr"
+    rows = inputs.parsed_rows(spark, source_dir, "EMIR", elements=[trade_id]).select(
+        "file_path", "row_no", at(path_root("row"), trade_id).alias("trade_id")
     )
     env = path_root("env")
     envelopes = inputs.envelopes(spark, source_dir, "EMIR").select(
