@@ -36,7 +36,8 @@ def record_count_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _validated_emir(spark: SparkSession, source_dir: str) -> DataFrame:
     validate = inputs.settings_for(spark, source_dir, "EMIR").enable_xsd_validation
-    return cut_lineage(inputs.parsed_rows(spark, source_dir, "EMIR", validate=validate).select("file_path", "corrupt"))
+    rows = inputs.parsed_rows(spark, source_dir, "EMIR", validate=validate, elements=())
+    return cut_lineage(rows.select("file_path", "corrupt"))
 
 
 def files_with_failures(spark: SparkSession, source_dir: str) -> DataFrame:
