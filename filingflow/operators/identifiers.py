@@ -9,13 +9,14 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_library
-from ..sources.leaves import leaf_values
+from ..sources.leaves import XML_SPACE, leaf_values
 
 LEI_ELEMENTS = {"LEI", "ExctgPty", "SubmitgPty", "TrnsmttgBuyr", "TrnsmttgSellr"}
 # An instrument's Id is an ISIN directly below these elements.
@@ -23,11 +24,14 @@ INSTRUMENTS = {"FinInstrm", "FinInstrmGnlAttrbts"}
 
 _LEI = re.compile(r"[A-Z0-9]{18}[0-9]{2}")
 _ISIN = re.compile(r"[A-Z]{2}[A-Z0-9]{9}[0-9]")
+_CODE_ELEMENTS = LEI_ELEMENTS | {"ISIN", "Id"}
+_LETTERS = {ord(c): str(int(c, 36)) for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
+_DOUBLED = {str(d): sum(divmod(2 * d, 10)) for d in range(10)}
 
 
 def _digits(code: str) -> str:
     """The code with A to Z written as 10 to 35."""
-    return "".join(str(int(c, 36)) for c in code)
+    return code.translate(_LETTERS)
 
 
 def valid_lei(code: str) -> bool:
@@ -37,8 +41,8 @@ def valid_lei(code: str) -> bool:
 def valid_isin(code: str) -> bool:
     if not _ISIN.fullmatch(code):
         return False
-    digits = [int(d) for d in reversed(_digits(code))]
-    return (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+    digits = _digits(code)[::-1]
+    return (sum(map(int, digits[::2])) + sum(map(_DOUBLED.__getitem__, digits[1::2]))) % 10 == 0
 
 
 def _is_invalid(path: str, value: str) -> bool:
@@ -50,12 +54,33 @@ def _is_invalid(path: str, value: str) -> bool:
     return False
 
 
+def _invalid_leaves(text: str) -> Counter[tuple[str, str]]:
+    """How often each (path, invalid code) occurs in a row; none when it is not well-formed."""
+    try:
+        root = ElementTree.XML(text)
+    except ElementTree.ParseError:
+        # Not well-formed, or with prefixes that only the rest of its file declares.
+        return Counter(leaf for leaf in leaf_values(text) or () if _is_invalid(*leaf))
+    found: Counter[tuple[str, str]] = Counter()
+    open_elements = [(root, "")]
+    while open_elements:
+        element, above = open_elements.pop()
+        for inner in element:
+            name = inner.tag.rpartition("}")[2]
+            if len(inner):
+                open_elements.append((inner, f"{above}{name}."))
+            elif name in _CODE_ELEMENTS:
+                leaf = (above + name, (inner.text or "").strip(XML_SPACE))
+                if _is_invalid(*leaf):
+                    found[leaf] += 1
+    return found
+
+
 def _invalid_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, paths, values, counts = [], [], [], []
         for row, text in enumerate(batch.column("xml").to_pylist()):
-            leaves = leaf_values(text) if text is not None else None
-            for (path, value), count in Counter(leaf for leaf in leaves or () if _is_invalid(*leaf)).items():
+            for (path, value), count in (_invalid_leaves(text) if text is not None else {}).items():
                 rows.append(row)
                 paths.append(path)
                 values.append(value)
