@@ -7,8 +7,8 @@ one per different value; Spark adds them up.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from xml.etree import ElementTree
 from xml.parsers import expat
 
 import pyarrow as pa
@@ -51,22 +51,73 @@ def path_values(text: str) -> list[tuple[str, str]] | None:
     return found
 
 
+class _Path:
+    """The counts of a path over a batch of rows, and the paths right below it by the parser's names."""
+
+    __slots__ = ("name", "elements", "attributes", "row", "in_row", "rows", "occurrences", "most", "filled", "values")
+
+    def __init__(self, name: str):
+        self.name = name
+        self.elements: dict[str, _Path] = {}
+        self.attributes: dict[str, _Path] = {}
+        self.row = -1
+        self.in_row = self.rows = self.occurrences = self.most = self.filled = 0
+        self.values: set[str] = set()
+
+    def add(self, row: int, value: str) -> None:
+        if self.row != row:
+            self.row, self.in_row = row, 0
+            self.rows += 1
+        self.in_row += 1
+        self.occurrences += 1
+        if self.in_row > self.most:
+            self.most = self.in_row
+        if value:
+            self.filled += 1
+            self.values.add(value)
+
+
+def _add_row(text: str, row: int, paths: dict[str, _Path]) -> None:
+    """Count the paths of a row; ``paths`` has them by name, and the row element as an empty name."""
+    try:
+        root = ElementTree.XML(text)
+    except ElementTree.ParseError:
+        # Not well-formed, or with prefixes that only the rest of its file declares.
+        for name, value in path_values(text) or ():
+            paths.setdefault(name, _Path(name)).add(row, value)
+        return
+
+    def below(path: _Path, name: str) -> _Path:
+        name = f"{path.name}.{name}" if path.name else name
+        return paths.setdefault(name, _Path(name))
+
+    open_elements = [(root, paths.setdefault("", _Path("")))]
+    while open_elements:
+        element, path = open_elements.pop()
+        for attribute, value in element.items():
+            if (found := path.attributes.get(attribute)) is None:
+                found = path.attributes[attribute] = below(path, "_" + attribute.rpartition("}")[2])
+            found.add(row, value.strip(XML_SPACE))
+        own_text = element.text or ""
+        for inner in element:
+            if (found := path.elements.get(inner.tag)) is None:
+                found = path.elements[inner.tag] = below(path, inner.tag.rpartition("}")[2])
+            open_elements.append((inner, found))
+            if inner.tail:
+                own_text += inner.tail
+        if path.name:
+            path.add(row, own_text.strip(XML_SPACE))
+
+
 def _batch_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, occurrences, most, filled = Counter(), Counter(), Counter(), Counter()
-        values = set()
-        for text in batch.column(0).to_pylist():
-            found = path_values(text) if text is not None else None
-            for path, count in Counter(path for path, _ in found or ()).items():
-                rows[path] += 1
-                occurrences[path] += count
-                most[path] = max(most[path], count)
-            for path, value in found or ():
-                if value:
-                    filled[path] += 1
-                    values.add((path, value))
-        counts = [(p, rows[p], occurrences[p], most[p], filled[p], None) for p in rows]
-        counts += [(path, 0, 0, 0, 0, value) for path, value in values]
+        paths: dict[str, _Path] = {}
+        for row, text in enumerate(batch.column(0).to_pylist()):
+            if text is not None:
+                _add_row(text, row, paths)
+        used = [p for p in paths.values() if p.rows]
+        counts = [(p.name, p.rows, p.occurrences, p.most, p.filled, None) for p in used]
+        counts += [(p.name, 0, 0, 0, 0, value) for p in used for value in p.values]
         if counts:
             names = ["path", "rows_with_path", "occurrences", "max_per_row", "filled", "value"]
             types = [pa.string(), *[pa.int64()] * 4, pa.string()]
